@@ -1,0 +1,100 @@
+"""The dense core of the rating matrix: users and movies that keep enough ratings among each other."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.features import group_sizes
+from starloom.operators.lookup import Lookup, attach
+from starloom.operators.summaries import FEW_RATINGS, stacked
+from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.tables import PAIR, SIDES
+
+_OTHER_SIDE = {"user": "movie", "movie": "user"}
+
+# Peeling that lasts longer than this many waves is following chains of barely sufficient ids.
+_PLAIN_WAVES = 6
+
+# An id is fragile if losing at most this many pairs would remove it.
+_FRAGILE_MARGIN = 3
+
+
+def _side_lookups(nodes: DataFrame, chosen: Column) -> dict[str, Lookup]:
+    """The chosen nodes of each side that has any, keyed like the pairs."""
+    rows = nodes.where(chosen)
+    return {
+        side: Lookup(rows.where(F.col("side") == side).withColumnRenamed("id", SIDES[side]), (SIDES[side],), n_rows)
+        for side, n_rows in rows.groupBy("side").count().collect()
+    }
+
+
+def _losses(pairs: DataFrame, leaving: dict[str, Lookup]) -> DataFrame:
+    """Per node, the negative number of its pairs whose other end is leaving."""
+    counts = {}
+    for side, ids in leaving.items():
+        other = _OTHER_SIDE[side]
+        cut = attach(pairs, ids.select(), how="left_semi")
+        counts[other] = cut.groupBy(F.col(SIDES[other]).alias("id")).agg((-F.count("*")).alias("n_core_pairs"))
+    return stacked(counts, "side")
+
+
+def _collapse(links: pa.Table, more_than: int) -> Iterator[pa.RecordBatch]:
+    """The nodes that must leave once these links alone are peeled to the end."""
+    sides = []
+    for side, key in SIDES.items():
+        ids, first_link, node = np.unique(links[key].to_numpy(), return_index=True, return_inverse=True)
+        sides.append((side, ids, node, links[f"{side}_pairs"].to_numpy()[first_link]))
+    standing = np.ones(links.num_rows, dtype=bool)
+    while (falling := standing & np.any([left[node] <= more_than for _, _, node, left in sides], axis=0)).any():
+        standing &= ~falling
+        for _, _, node, left in sides:
+            np.subtract.at(left, node[falling], 1)
+    for side, ids, _, left in sides:
+        doomed = ids[left <= more_than]
+        yield pa.record_batch({"side": pa.repeat(side, len(doomed)), "id": doomed})
+
+
+def _doomed(pairs: DataFrame, nodes: DataFrame, more_than: int) -> DataFrame | None:
+    """Nodes that are sure to leave in later waves, found by following chains within each partition.
+
+    Only pairs between two fragile nodes take part. Seeing just some of them, a task can miss a node
+    that must leave, which a later wave then finds, but it can never condemn one wrongly.
+    """
+    fragile = _side_lookups(nodes, F.col("n_core_pairs") <= more_than + _FRAGILE_MARGIN)
+    if len(fragile) < len(SIDES):
+        return None
+    ends = (ids.select(**{f"{side}_pairs": "n_core_pairs"}) for side, ids in fragile.items())
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if links := list(batches):
+            yield from _collapse(pa.Table.from_batches(links), more_than)
+
+    return attach(pairs, *ends, how="inner").hint("rebalance").mapInArrow(follow, "side string, id long")
+
+
+def dense_core(ratings: DataFrame, more_than: int = FEW_RATINGS) -> DataFrame:
+    """``side, id, n_pairs, n_core_pairs`` for the largest set of pairs in which every id has more than a few.
+
+    Ids with too few pairs leave in waves until none is left to leave. The pairs are stored once and
+    only scanned after that: a wave rewrites just the table of remaining ids and their counts.
+    """
+    pairs = stage(ratings.select(*PAIR).distinct())
+    sizes = stacked({side: group_sizes(pairs, key).toDF("id", "n_pairs") for side, key in SIDES.items()}, "side")
+    nodes = checkpoint(sizes.withColumn("n_core_pairs", F.col("n_pairs")))
+    n_waves = 0
+    while leaving := _side_lookups(nodes, F.col("n_core_pairs") <= more_than):
+        n_waves += 1
+        changes = _losses(pairs, leaving)
+        if n_waves > _PLAIN_WAVES and (doomed := _doomed(pairs, nodes, more_than)) is not None:
+            changes = changes.unionByName(doomed.withColumn("n_core_pairs", F.lit(-_FRAGILE_MARGIN)))
+        nodes = checkpoint(
+            nodes.where(F.col("n_core_pairs") > more_than)
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy("side", "id")
+            .agg(F.max("n_pairs").alias("n_pairs"), F.sum("n_core_pairs").alias("n_core_pairs"))
+            .where(F.isnotnull("n_pairs"))
+        )
+    return nodes

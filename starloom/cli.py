@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or run the whole study."""
+"""The command line: list the jobs, run one of them or the whole study, and look at stored tables."""
 
 import argparse
 import inspect
@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.loading import load_archives, load_rating_lines
 from starloom.plans import bias_models, exploration, factor_models, holdouts, ingestion, preparation, streams, studies
 from starloom.session import build_session
 from starloom.sources.folders import child
-from starloom.sources.store import changing
+from starloom.sources.store import TableStore, changing
+from starloom.sources.text_files import read_lines
 from starloom.study import run_study
 
 _JOB_MODULES = (ingestion, preparation, holdouts, exploration, bias_models, factor_models, studies, streams)
@@ -25,36 +27,82 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    spark, job = build_session(options.master), jobs()[options.job]
+    stores_tables = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, options.data_dir, options.output) if stores_tables else job(spark, options.data_dir)
+    if options.output:
+        with changing(spark, child(options.output, "result")) as change:
+            result = change.replace(options.job, result)
+    result.show()
+
+
+def _run_study(options: argparse.Namespace) -> None:
+    run_study(build_session(options.master), options.archive_dir, options.output).show()
+
+
+def _print_sizes(store: TableStore) -> None:
+    for name in store.names:
+        print(f"{name:26} {store.read(name).count():>15,} rows")
+
+
+def _load(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    if options.kind == "archives":
+        _print_sizes(load_archives(spark, options.source, options.output))
+    else:
+        _print_sizes(load_rating_lines(read_lines(spark, options.source), options.output))
+
+
+def _show(options: argparse.Namespace) -> None:
+    store = TableStore(build_session(options.master), options.folder)
+    if not store.version:
+        raise SystemExit(f"{options.folder} holds no stored tables")
+    if options.table:
+        store.read(options.table).show(options.rows)
+    else:
+        _print_sizes(store)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="Rating analytics and prediction on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs and what each returns")
-    run = commands.add_parser("run", help="run one job on a folder of tables")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list_jobs, "list the jobs and what each returns")
+
+    run = command("run", _run_job, "run one job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="folder with ratings.parquet, movies.parquet and so on")
     run.add_argument("--output", help="folder for the result and for the tables that the job stores")
-    study = commands.add_parser("study", help="run or resume the whole study on a folder of zip files")
+
+    study = command("study", _run_study, "run or resume the whole study on a folder of zip files")
     study.add_argument("archive_dir")
     study.add_argument("output")
+
+    load = command("load", _load, "store delivered zip archives or rating files as typed tables")
+    load.add_argument("kind", choices=["archives", "ratings"])
+    load.add_argument("source", help="folder of the delivered files")
+    load.add_argument("output")
+
+    show = command("show", _show, "list the tables that a job stored in a folder, or print one")
+    show.add_argument("folder")
+    show.add_argument("table", nargs="?")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out a command and show the first rows of its result."""
+    """Carry out a command."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    spark = build_session(options.master)
-    if options.command == "study":
-        result = run_study(spark, options.archive_dir, options.output)
-    else:
-        job = jobs()[options.job]
-        stores_tables = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, options.data_dir, options.output) if stores_tables else job(spark, options.data_dir)
-        if options.output:
-            with changing(spark, child(options.output, "result")) as change:
-                result = change.replace(options.job, result)
-    result.show()
+    options.action(options)

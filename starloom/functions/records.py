@@ -1,8 +1,9 @@
-"""Turning the columns of one row into several rows."""
+"""Laying figures and tables out as labelled rows."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +18,9 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     Reports use it to compute all their figures in one aggregation and then lay them out as rows.
     """
     return F.inline(F.array(*map(record, records)))
+
+
+def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Tables with equal columns, one below the other, each marked with its name in column ``label``."""
+    marked = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, marked)

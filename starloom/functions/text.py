@@ -1,4 +1,4 @@
-"""Fields of double-colon lines, and the release year inside a title."""
+"""Fields of double-colon lines, the release year inside a title, and file names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,8 @@ def decimal_number(field: Column) -> Column:
 def release_year(title: Column) -> Column:
     """The first year in parentheses, wherever it stands in the title; null if there is none."""
     return F.regexp_extract(title, YEAR_IN_TITLE, 1).try_cast("int")
+
+
+def unescaped_path(uri: Column) -> Column:
+    """A path or file name as it stands on disk, from the percent-encoded form in which Spark reports it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import double
+from starloom.functions.records import stacked
 from starloom.functions.scale import clip
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.summaries import moments, overall_means, stacked
+from starloom.operators.summaries import moments, overall_means
 from starloom.sources.scratch import checkpoint
 from starloom.sources.store import TableStore, changing
-from starloom.sources.tables import PAIR, small_table
+from starloom.sources.tables import PAIR, SIDES, small_table
 
 # Four digits give 10,000 release years, and one more group holds the movies without a year.
 _MAX_YEARS = 10_001
@@ -69,16 +70,16 @@ class MovieTotals:
         return self.table.select("n_ratings", b_movie=shrunk(excess(double(mu)), penalty))
 
 
-def fit_effect(rows: DataFrame, keys: list[str], residual: Column, penalty: float, name: str) -> DataFrame:
-    """Per value of ``keys``, its ``n_ratings`` and the regularized mean of ``residual`` as ``name``."""
-    sums = rows.groupBy(*keys).agg(F.count("*").alias("n_ratings"), F.sum(residual).alias(name))
-    return sums.withColumn(name, shrunk(F.col(name), penalty))
+def fit_effect(rows: DataFrame, side: str, residual: Column, penalty: float) -> DataFrame:
+    """Per id of a side, its ``n_ratings`` and the regularized mean of ``residual`` as ``b_<side>``."""
+    sums = rows.groupBy(SIDES[side]).agg(F.count("*").alias("n_ratings"), F.sum(residual).alias("residual_sum"))
+    return sums.withColumn(f"b_{side}", shrunk(F.col("residual_sum"), penalty)).drop("residual_sum")
 
 
 def fit_user_effects(ratings: DataFrame, mu: float | None, movies: Lookup, penalty: float) -> DataFrame:
     """``user_id, n_ratings, b_user`` on what ``mu`` and the movie effects leave unexplained."""
     rows = attach(ratings.select(*PAIR, "rating"), movies.select("b_movie"), how="inner")
-    return fit_effect(rows, ["user_id"], F.col("rating") - double(mu) - F.col("b_movie"), penalty, "b_user")
+    return fit_effect(rows, "user", F.col("rating") - double(mu) - F.col("b_movie"), penalty)
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,10 @@ class BiasModel:
         years = checkpoint(leftover.select("release_year", "n_ratings", F.col("residual").alias("b_year")))
         return replace(self, years=Lookup(years, ("release_year",), _MAX_YEARS))
 
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """The part of the model that a small batch of pairs needs; see :meth:`Lookup.narrowed_to`."""
+        return replace(self, movies=self.movies.narrowed_to(batch), users=self.users.narrowed_to(batch))
+
     def with_effects(self, pairs: DataFrame) -> DataFrame:
         """Add each effect, null where nothing was fitted. Year effects need column ``release_year``."""
         rows = attach(pairs, self.movies.select("b_movie"), self.users.select("b_user"))

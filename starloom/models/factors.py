@@ -2,7 +2,7 @@
 
 The vectors come from MLlib's alternating least squares. Two things are added around it. Ids of any
 size are mapped to the 32-bit indexes that it needs. And since it gathers all ratings of an id in one
-task, an id with more ratings than a block should hold trains as several stand-ins, each with a random
+task, an id with more ratings than a block should hold trains as several stand-ins, each with a hashed
 part of them. Its one vector is then solved exactly from all its ratings by a distributed sum.
 """
 
@@ -20,17 +20,16 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.hashing import fold_of_pair
 from starloom.functions.numeric import mapped, rmse, total
+from starloom.functions.records import stacked
 from starloom.functions.vectors import dot, to_lists, to_matrix
 from starloom.models.tuning import N_FOLDS
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.matrix import id_indexes, with_indexes
-from starloom.operators.summaries import stacked
-from starloom.session import concurrently
+from starloom.session import concurrently, on_all_cores
 from starloom.sources.scratch import checkpoint, stage
 from starloom.sources.store import TableStore, changing
-from starloom.sources.tables import PAIR, SIDES, small_table
+from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES, small_table
 
 # The candidates of the parameter search, and the iterations that each trial fit gets.
 FACTOR_COUNTS = (10, 20)
@@ -41,7 +40,7 @@ TUNING_ITERATIONS = 5
 _SMALL_BLOCK_RATINGS = 200_000
 _LARGE_BLOCK_RATINGS = 10_000_000
 _FEW_BLOCKS = 8
-_TRIALS_AT_ONCE = 4
+_MOST_TRIALS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -142,6 +141,25 @@ def vector_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked({side: rows.toDF("id", "n_ratings", "factors") for side, rows in tables.items()}, "side")
 
 
+def _stand_in(side: str, stand_ins: Mapping[str, Mapping[int, int]], n_ids: int) -> Column:
+    """The stand-in under which a row trains, numbered from ``n_ids`` on; null if its id has none.
+
+    The other id chooses, so the order of the rows does not matter. Only if that id has stand-ins too
+    can the pair alone overfill a block, and then its rows are dealt out one by one.
+    """
+    index, other_index = F.col(f"{side}_index"), F.col(f"{OTHER_SIDE[side]}_index")
+    counts = stand_ins[side]
+    firsts = dict(zip(counts, accumulate(counts.values(), initial=n_ids)))
+    serial = F.when(other_index.isin(list(stand_ins[OTHER_SIDE[side]])), F.col("serial"))
+    choice = F.pmod(F.xxhash64(other_index, serial), mapped(index, counts, "int"))
+    return (mapped(index, firsts, "long") + choice).cast("int")
+
+
+def _node(side: str) -> Column:
+    """The number under which the solver sees a row's user or movie."""
+    return F.coalesce(f"{side}_stand_in", f"{side}_index")
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """Ratings that are indexed and staged once, for any number of fits.
@@ -170,17 +188,10 @@ class RatingMatrix:
             side: dict(sorted(table.rows.where(needed > 1).select(f"{side}_index", needed).collect()))
             for side, table in ids.items()
         }
-        numbered = ratings.withColumn("serial", F.monotonically_increasing_id())
-        return cls(stage(with_indexes(numbered, ids)), ids, n_ratings, n_blocks, stand_ins)
-
-    def _node(self, side: str) -> Column:
-        """The index under which a row trains: its id's own, or a stand-in's beyond all real indexes."""
-        index, counts = F.col(f"{side}_index"), self.stand_ins[side]
-        if not counts:
-            return index
-        firsts = dict(zip(counts, accumulate(counts.values(), initial=self.ids[side].n_rows)))
-        choice = F.pmod(F.xxhash64("serial", F.lit(side)), mapped(index, counts, "int"))
-        return F.coalesce(mapped(index, firsts, "long") + choice, index).cast("int")
+        indexed = with_indexes(on_all_cores(ratings), ids).withColumn("serial", F.monotonically_increasing_id())
+        chosen = {f"{side}_stand_in": _stand_in(side, stand_ins, table.n_rows) for side, table in ids.items()}
+        triples = stage(indexed.withColumns(chosen).drop(*PAIR, "serial"))
+        return cls(triples, ids, n_ratings, n_blocks, stand_ins)
 
     def _fit_vectors(self, triples: DataFrame, settings: FactorSettings) -> dict[str, Lookup]:
         """Per side, ``factors`` by index."""
@@ -196,15 +207,15 @@ class RatingMatrix:
                 numItemBlocks=self.n_blocks,
                 itemCol="movie",
             )
-            model = solver.fit(triples.select(*(self._node(side).alias(side) for side in SIDES), "rating"))
+            model = solver.fit(triples.select(*(_node(side).alias(side) for side in SIDES), "rating"))
             fitted = {"user": model.userFactors, "movie": model.itemFactors}
 
         vectors = {}
         for side, rows in fitted.items():
-            n_nodes = self.ids[side].n_rows + sum(self.stand_ins[side].values())
-            vectors[side] = _vector_lookup(rows.toDF(f"{side}_index", "factors"), f"{side}_index", n_nodes, settings)
+            index, n_nodes = f"{side}_index", self.ids[side].n_rows + sum(self.stand_ins[side].values())
+            vectors[side] = _vector_lookup(rows.toDF(index, "factors"), index, n_nodes, settings)
         # Movies are reunited against the users' stand-ins, and users then against whole movies.
-        against_stand_ins = triples.withColumn("user_index", self._node("user"))
+        against_stand_ins = triples.withColumn("user_index", _node("user"))
         vectors["movie"] = self._reunite("movie", against_stand_ins, vectors["movie"], vectors["user"], settings)
         vectors["user"] = self._reunite("user", triples, vectors["user"], vectors["movie"], settings)
         return vectors
@@ -243,18 +254,19 @@ class RatingMatrix:
         whose user or movie that fit lacks are not scored. Ties go to fewer factors, then less penalty.
         """
         spark = self.triples.sparkSession
-        folded = stage(self.triples.withColumn("fold", fold_of_pair(n_folds, seed)).drop(*PAIR))
+        own_fold = F.pmod(F.xxhash64(F.lit(seed), *map(_node, SIDES)), F.lit(n_folds))
         candidates = sorted(product(factor_counts, penalties))
 
         def trial(candidate: tuple[int, float], fold: int) -> tuple[int, float | None]:
             settings = FactorSettings(*candidate, TUNING_ITERATIONS, seed)
-            vectors = self._fit_vectors(folded.where(F.col("fold") != fold), settings)
-            held_out = folded.where(F.col("fold") == fold)
-            scored = _with_prediction(held_out, vectors, settings.n_factors, "prediction")
+            vectors = self._fit_vectors(self.triples.where(own_fold != fold), settings)
+            scored = _with_prediction(self.triples.where(own_fold == fold), vectors, settings.n_factors, "prediction")
             return scored.agg(F.count("prediction"), rmse(F.col("prediction"), F.isnotnull("prediction"))).first()
 
         trials = [partial(trial, candidate, fold) for candidate in candidates for fold in range(n_folds)]
-        results = concurrently(spark, trials, _TRIALS_AT_ONCE)
+        # Every fit caches its own copy of the ratings, so only as many run as it takes to fill the cores.
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / self.n_blocks)
+        results = concurrently(spark, trials, min(at_once, _MOST_TRIALS_AT_ONCE))
         n_scored, errors = {}, {}
         for number, candidate in enumerate(candidates):
             folds = results[number * n_folds : (number + 1) * n_folds]

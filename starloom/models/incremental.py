@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import double
 from starloom.models.bias import DEFAULT_PENALTIES, BiasModel, MovieTotals, Penalties, excess, shrunk
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.summaries import added_up
+from starloom.operators.summaries import moments
+from starloom.operators.upserts import KeyedTable
+from starloom.session import concurrently
 from starloom.sources.store import Change, TableStore, changing
 from starloom.sources.tables import PAIR, distinct_events, small_table
 
 _USER_SUMS = ("n_ratings", "rating_sum", "level_sum", "pull_sum")
 
-_by_movie = partial(added_up, key="movie_id")
-_by_user = partial(added_up, key="user_id")
+_MOVIES = KeyedTable.of_sums("movies", "movie_id")
+_USERS = KeyedTable.of_sums("users", "user_id")
 
 
 def _damped(value: Column, n_ratings: Column, penalty: float) -> Column:
@@ -29,13 +31,13 @@ def _damped(value: Column, n_ratings: Column, penalty: float) -> Column:
 
 
 def _touched_movies(gains: DataFrame, before: DataFrame, penalty: float) -> Lookup:
-    """The new ``level`` and ``pull`` of the movies that gain ratings, and how far each has moved."""
+    """The gains of the movies in a batch, their new ``level`` and ``pull``, and how far each has moved."""
     both = gains.join(before.toDF("movie_id", "old_n", "old_sum"), "movie_id", "left").fillna(0)
     old_n, old_sum = F.col("old_n"), F.col("old_sum")
     new_n, new_sum = old_n + F.col("n_ratings"), old_sum + F.col("rating_sum")
     level, pull = _damped(new_sum, new_n, penalty), _damped(new_n, new_n, penalty)
     moves = both.select(
-        "movie_id",
+        *gains.columns,
         level.alias("level"),
         pull.alias("pull"),
         (level - _damped(old_sum, old_n, penalty)).alias("level_move"),
@@ -45,19 +47,24 @@ def _touched_movies(gains: DataFrame, before: DataFrame, penalty: float) -> Look
 
 
 def _absorb(change: Change, batch: DataFrame) -> None:
-    penalty = change.note("penalties")["movie"]
-    earlier = change.read("ratings") if change.has("ratings") else None
-    batch = change.append("ratings", batch.select(*PAIR, "rating"))
-    gains = batch.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-    touched = _touched_movies(gains, gains.limit(0) if earlier is None else change.read("movies", _by_movie), penalty)
+    """Add a batch that is cheap to read again to the ratings and to the sums of their movies and users."""
+    batch = batch.select(*PAIR, "rating")
+    is_first = "ratings" not in change.names
+    gains = moments(batch, "movie_id").drop("square_sum")
+    before = gains.limit(0) if is_first else _MOVIES.read(change)
+    touched = _touched_movies(gains, before, change.note("penalties")["movie"])
 
     new_rows = attach(batch, touched.select("level", "pull"), how="inner")
     updates = new_rows.select("user_id", F.lit(1).cast("long"), "rating", "level", "pull")
-    if earlier is not None:
-        old_rows = attach(earlier, touched.select("level_move", "pull_move"), how="inner")
+    if not is_first:
+        old_rows = attach(change.read("ratings"), touched.select("level_move", "pull_move"), how="inner")
         updates = updates.union(old_rows.select("user_id", F.lit(0), F.lit(0.0), "level_move", "pull_move"))
-    change.upsert("users", updates.toDF("user_id", *_USER_SUMS), _by_user)
-    change.upsert("movies", gains, _by_movie)
+    writes = [
+        partial(change.append, "ratings", batch),
+        partial(_USERS.upsert, change, updates.toDF("user_id", *_USER_SUMS)),
+        partial(_MOVIES.upsert, change, touched.rows.select(gains.columns)),
+    ]
+    concurrently(change.spark, writes)
 
 
 class IncrementalBiasModel:
@@ -69,7 +76,7 @@ class IncrementalBiasModel:
 
     def start(self, ratings: DataFrame, penalties: Penalties = DEFAULT_PENALTIES) -> None:
         """Fit the usable ratings of the log, unless the folder already holds a model."""
-        if TableStore(self._spark, self._folder).has("ratings"):
+        if TableStore(self._spark, self._folder).version:
             return
         with changing(self._spark, self._folder) as change:
             change.notes["penalties"] = asdict(penalties)
@@ -91,9 +98,9 @@ class IncrementalBiasModel:
         """The model of everything added so far."""
         store = TableStore(self._spark, self._folder)
         penalties = Penalties(**store.note("penalties"))
-        totals = MovieTotals.stored(store.read("movies", _by_movie))
+        totals = MovieTotals.stored(_MOVIES.read(store))
         mu = totals.weighted_mean
         residual_sum = excess(double(mu)) - (F.col("level_sum") - double(mu) * F.col("pull_sum"))
-        sums = Lookup.stored(store.read("users", _by_user), "user_id")
+        sums = Lookup.computed(_USERS.read(store), "user_id")
         users = sums.select("n_ratings", b_user=shrunk(residual_sum, penalties.user))
         return BiasModel(mu, totals.plain_mean, totals.n_ratings, penalties, totals.effects(mu, penalties.movie), users)

@@ -1,11 +1,13 @@
 """Movie and user effects that are fitted jointly instead of one after the other."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numeric import double, total
-from starloom.models.bias import DEFAULT_PENALTIES, BiasModel, MovieTotals, Penalties, fit_effect, fit_user_effects
-from starloom.operators.lookup import Lookup, attach
+from starloom.models.bias import DEFAULT_PENALTIES, BiasModel, Penalties, fit_effect
+from starloom.operators.lookup import Facts, Lookup
+from starloom.session import on_all_cores
 from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import PAIR
 
@@ -23,25 +25,24 @@ def fit_jointly(
     Alternating alone is slow along one direction: raising all movies and lowering all users changes
     no prediction. After each sweep the effects jump to the least penalized point along it.
     """
-    ratings = ratings.select(*PAIR, "rating")
-    totals = MovieTotals.of(ratings)
-    mu = totals.weighted_mean
-    movies = totals.effects(mu, penalties.movie)
-    residual = F.col("rating") - double(mu) - F.col("b_user")
-    while True:
-        user_rows = checkpoint(fit_user_effects(ratings, mu, movies, penalties.user))
-        n_users, user_sum = user_rows.agg(F.count("*"), total("b_user")).first()
-        users = Lookup(user_rows, ("user_id",), n_users)
-
-        rows = attach(ratings, users.select("b_user"), how="inner")
-        refitted = fit_effect(rows, ["movie_id"], residual, penalties.movie, "b_movie")
-        movie_rows = checkpoint(refitted.join(movies.select(before="b_movie").rows, "movie_id"))
-        move = F.abs(F.col("b_movie") - F.col("before"))
-        largest_move, movie_sum = movie_rows.agg(F.max(move), total("b_movie")).first()
-        movies = Lookup(movie_rows.drop("before"), movies.keys, movies.n_rows)
-        if largest_move is None or largest_move <= tolerance:
-            return BiasModel(mu, totals.plain_mean, totals.n_ratings, penalties, movies, users)
-
-        stiffness = penalties.movie * movies.n_rows + penalties.user * n_users
-        shift = (penalties.user * user_sum - penalties.movie * movie_sum) / stiffness if stiffness else 0.0
-        movies = movies.select("n_ratings", b_movie=F.col("b_movie") + shift)
+    with Facts(on_all_cores(ratings).select(*PAIR, "rating")) as facts:
+        start = BiasModel.fit(facts.rows, penalties)
+        movies, users = start.movies, start.users
+        stiffness = penalties.movie * movies.n_rows + penalties.user * users.n_rows
+
+        def refit(side: str, penalty: float, other: Lookup, other_effect: str) -> DataFrame:
+            residual = F.col("rating") - start.estimate(other_effect)
+            return fit_effect(facts.joined_to(other.select(other_effect)), side, residual, penalty)
+
+        while True:
+            before = movies.select(before="b_movie").rows
+            refitted = checkpoint(refit("movie", penalties.movie, users, "b_user").join(before, "movie_id"))
+            movies = replace(movies, rows=refitted.drop("before"))
+            move = F.col("b_movie") - F.col("before")
+            largest_move, drift = refitted.agg(F.max(F.abs(move)), F.sum(move * F.col("n_ratings"))).first()
+            if largest_move is None or largest_move <= tolerance:
+                return replace(start, movies=movies, users=users)
+
+            jump = drift / stiffness if stiffness else 0.0
+            movies = movies.select("n_ratings", b_movie=F.col("b_movie") + jump)
+            users = replace(users, rows=checkpoint(refit("user", penalties.user, movies, "b_movie")))

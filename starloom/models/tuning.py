@@ -1,109 +1,60 @@
-"""Choosing the penalties of the bias model.
+"""Choosing the penalties of the bias model by the error of every pair of them from a grid.
 
-The user penalty appears only in a denominator. So one pass over the training rows, which sums each
-user's residuals once per movie penalty, prepares every pair of penalties. Test rows fan out to the
-grid only after all joins, where partial aggregation absorbs them again before any shuffle.
+Test rows fan out to the grid only after all joins, where partial aggregation absorbs them again
+before any shuffle.
 """
 
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import fold_of_pair
-from starloom.functions.numeric import double, mapped, squared_error, total
-from starloom.functions.records import one_row_each, record
-from starloom.functions.scale import clip
-from starloom.models.bias import MovieTotals, Penalties, excess
-from starloom.operators.lookup import Lookup, attach
-from starloom.operators.summaries import overall_means, stacked
+from starloom.functions.records import stacked
+from starloom.models.bias import Penalties
+from starloom.models.trials import BiasFamily, Rotation, movie_estimate, trial_prediction
 from starloom.sources.scratch import checkpoint
-from starloom.sources.tables import PAIR
 
 # Each penalty is tried from 0 to 3 in steps of 0.15.
 PENALTY_GRID = tuple(0.15 * step for step in range(21))
 N_FOLDS = 5
 
 
-def _with_user_sums(
-    train: DataFrame, test: DataFrame, movie_penalties: Sequence[float], keys: Sequence[str]
-) -> DataFrame:
-    residuals = (f"rating - mu - movie_excess / (n_movie + {penalty}D)" for penalty in movie_penalties)
-    sums = F.expr(f"array({', '.join(f'sum({residual})' for residual in residuals)})")
-    users = train.groupBy(*keys).agg(F.count("*").alias("n_user"), sums.alias("user_excesses"))
-    return attach(test, Lookup.computed(users, *keys), how="inner")
-
-
-def prepare_trials(train: DataFrame, test: DataFrame, movie_penalties: Sequence[float]) -> DataFrame:
-    """The test rows whose user and movie were fitted, with all that :func:`trial_prediction` needs.
-
-    That is ``mu``, the counts ``n_movie`` and ``n_user``, the movie's summed residual ``movie_excess``,
-    and the user's summed residual under each movie penalty in the array ``user_excesses``.
-    """
-    totals = MovieTotals.of(train)
-    mu = double(totals.weighted_mean)
-    movies = totals.table.select(n_movie="n_ratings", movie_excess=excess(mu))
-    train, test = (
-        attach(rows.select(*PAIR, "rating"), movies, how="inner").withColumn("mu", mu) for rows in (train, test)
-    )
-    return _with_user_sums(train, test, movie_penalties, ["user_id"])
-
-
-def trial_prediction(movie_penalty: Column | float, user_excess: Column, user_penalty: float) -> Column:
-    """The clipped prediction for a prepared row; ``user_excess`` must belong to ``movie_penalty``."""
-    b_movie = F.col("movie_excess") / (F.col("n_movie") + movie_penalty)
-    return clip(F.col("mu") + b_movie + user_excess / (F.col("n_user") + user_penalty))
-
-
 def _surface(trials: DataFrame, grid: Sequence[float]) -> DataFrame:
-    movie_penalty = F.get(F.lit([float(value) for value in grid]), "movie_step")
-    errors = (squared_error(trial_prediction(movie_penalty, F.col("user_excess"), value)) for value in grid)
+    penalties = F.lit([float(value) for value in grid])
+    errors = {
+        f"error_{step}": trial_prediction(F.col("estimate"), F.col("user_excess"), penalty) - F.col("rating")
+        for step, penalty in enumerate(grid)
+    }
+    square_sums = F.array(*(F.expr(f"sum({name} * {name})") for name in errors))
     by_movie_step = (
         trials.select("*", F.posexplode("user_excesses").alias("movie_step", "user_excess"))
+        .withColumn("estimate", movie_estimate(F.get(penalties, "movie_step")))
+        .withColumns(errors)
         .groupBy("movie_step")
-        .agg(F.count("*").alias("n"), F.array(*map(F.sum, errors)).alias("errors"))
+        .agg(F.count("*").alias("n"), square_sums.alias("square_sums"))
     )
-    return by_movie_step.select("*", F.posexplode("errors").alias("user_step", "error")).select(
+    return by_movie_step.select("*", F.posexplode("square_sums").alias("user_step", "square_sum")).select(
         "movie_step",
         "user_step",
-        movie_penalty.alias("lambda_movie"),
-        F.get(F.lit([float(value) for value in grid]), "user_step").alias("lambda_user"),
+        F.get(penalties, "movie_step").alias("lambda_movie"),
+        F.get(penalties, "user_step").alias("lambda_user"),
         "n",
-        F.sqrt(F.col("error") / F.col("n")).alias("rmse"),
+        F.sqrt(F.col("square_sum") / F.col("n")).alias("rmse"),
     )
 
 
-def error_surface(train: DataFrame, test: DataFrame, grid: Sequence[float] = PENALTY_GRID) -> DataFrame:
-    """The ``rmse`` on the ``n`` predictable test rows for every pair of penalties from a rising grid."""
-    return checkpoint(_surface(prepare_trials(train, test, grid), grid))
+def error_surface(family: BiasFamily, test: DataFrame) -> DataFrame:
+    """The ``rmse`` on the ``n`` predictable test rows for every pair of the family's penalties."""
+    return checkpoint(_surface(family.trials(test), family.movie_penalties))
 
 
 def cross_validated_surface(
     ratings: DataFrame, grid: Sequence[float] = PENALTY_GRID, n_folds: int = N_FOLDS, seed: int = 1
 ) -> DataFrame:
-    """As :func:`error_surface`, pooled over folds that are each predicted from the others.
-
-    All folds share one join: every movie carries its totals without each fold as a short array.
-    """
-    folded = ratings.select(*PAIR, "rating", fold_of_pair(n_folds, seed).alias("fold"))
-
-    def without(fold: int) -> Column:
-        outside = F.col("fold") != fold
-        rating_sum = total(F.when(outside, F.col("rating")))
-        return record({"held_fold": fold, "n_ratings": F.count_if(outside), "rating_sum": rating_sum})
-
-    fits = folded.groupBy("movie_id").agg(F.array(*map(without, range(n_folds))).alias("fits"))
-    movies = Lookup.computed(fits, "movie_id")
-    means = movies.rows.select(F.inline("fits")).groupBy("held_fold").agg(*overall_means()).dropna().collect()
-    mu = mapped(F.col("held_fold"), {row.held_fold: row.weighted_mean for row in means}, "double")
-    rows = (
-        attach(folded, movies, how="inner")
-        .select("user_id", "rating", "fold", F.inline("fits"))
-        .where(F.col("n_ratings") > 0)
-        .withColumns({"mu": mu, "n_movie": F.col("n_ratings"), "movie_excess": excess(mu)})
-    )
-    is_test = F.col("fold") == F.col("held_fold")
-    return _surface(_with_user_sums(rows.where(~is_test), rows.where(is_test), grid, ["user_id", "held_fold"]), grid)
+    """As :func:`error_surface`, pooled over folds that are each predicted from the others."""
+    return _surface(Rotation.fit(ratings, fold_of_pair(n_folds, seed), operator.ne, grid).trials, grid)
 
 
 def best_row(surface: DataFrame) -> DataFrame:
@@ -127,8 +78,5 @@ def profiles(surface: DataFrame) -> DataFrame:
     """The error along each ``axis`` of the surface while the other penalty stays at its best value."""
     best = best_penalties(surface)
     lines = {"movie": F.col("lambda_user") == best.user, "user": F.col("lambda_movie") == best.movie}
-    curves = {
-        axis: surface.where(on_line).select(F.col(f"{axis}_step").alias("step"), "lambda_movie", "lambda_user", "rmse")
-        for axis, on_line in lines.items()
-    }
-    return stacked(curves, "axis")
+    curves = {axis: surface.where(on_line).withColumn("step", F.col(f"{axis}_step")) for axis, on_line in lines.items()}
+    return stacked(curves, "axis").select("axis", "step", "lambda_movie", "lambda_user", "rmse")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import nearest_week
 from starloom.functions.numeric import total
-from starloom.functions.records import one_row_each
+from starloom.functions.records import one_row_each, stacked
 from starloom.operators.features import group_sizes
 from starloom.operators.lookup import Lookup, attach, frequent_values
-from starloom.operators.summaries import stacked
+from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import SIDES, small_table
 
 ACTIVITY_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -86,9 +86,11 @@ def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFram
     A sketch names a short list that is sure to contain them. A second pass counts that list alone.
     """
     (candidates,) = frequent_values(ratings, [F.col("movie_id")], share / 2)
-    short_list = small_table(ratings.sparkSession, zip(candidates), "movie_id long")
-    listed = attach(ratings, Lookup(short_list, ("movie_id",), len(candidates)), how="left_semi")
-    counts = group_sizes(listed, "movie_id").withColumn("n_total", F.lit(ratings.count()).cast("long"))
+    rows = small_table(ratings.sparkSession, zip(candidates), "movie_id long")
+    short_list = Lookup(rows, ("movie_id",), len(candidates)).select(listed_id="movie_id")
+    # The movies that are not listed form the null group, which only adds to the total.
+    sizes = checkpoint(group_sizes(attach(ratings, short_list), "listed_id")).toDF("movie_id", "n_ratings")
+    counts = sizes.dropna().withColumn("n_total", sizes.agg(F.sum("n_ratings")).scalar())
     return counts.where(F.col("n_ratings") > F.col("n_total") * share)
 
 

@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.records import stacked
 from starloom.operators.features import group_sizes
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.summaries import FEW_RATINGS, stacked
+from starloom.operators.summaries import FEW_RATINGS
 from starloom.sources.scratch import checkpoint, stage
-from starloom.sources.tables import PAIR, SIDES
-
-_OTHER_SIDE = {"user": "movie", "movie": "user"}
+from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES
 
 # Peeling that lasts longer than this many waves is following chains of barely sufficient ids.
 _PLAIN_WAVES = 6
@@ -35,7 +34,7 @@ def _losses(pairs: DataFrame, leaving: dict[str, Lookup]) -> DataFrame:
     """Per node, the negative number of its pairs whose other end is leaving."""
     counts = {}
     for side, ids in leaving.items():
-        other = _OTHER_SIDE[side]
+        other = OTHER_SIDE[side]
         cut = attach(pairs, ids.select(), how="left_semi")
         counts[other] = cut.groupBy(F.col(SIDES[other]).alias("id")).agg((-F.count("*")).alias("n_core_pairs"))
     return stacked(counts, "side")

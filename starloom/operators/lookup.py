@@ -4,6 +4,7 @@ A lookup table is measured first. If it is small it is broadcast. Otherwise the
 in which each frequent key is spread over many tasks.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from starloom.sources.scratch import checkpoint
+from starloom.sources.scratch import checkpoint, stage
 
 BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -93,6 +94,13 @@ class Lookup:
         """The same table under other columns that are also unique."""
         return replace(self, keys=keys)
 
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """Only the rows that ``batch`` asks for. For a small batch, a large table is then scanned, not shuffled."""
+        if self.is_small:
+            return self
+        wanted = self.of_keys(batch, *self.keys)
+        return self.computed(attach(self.rows, wanted, how="left_semi"), *self.keys) if wanted.is_small else self
+
     @property
     def n_bytes(self) -> int:
         """The approximate size in memory."""
@@ -122,22 +130,42 @@ def _join(facts: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str, n
     return facts.join(table.withColumnsRenamed(other), equal, how).drop(*other.values())
 
 
-def _salted(facts: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> tuple[DataFrame, DataFrame]:
-    """Both sides with ``_salt``: hot facts take one of many values, and their lookup rows take all.
+@dataclass(frozen=True)
+class _Salting:
+    """A further join column ``_salt``: facts with a hot key take one of many values, its lookup row all.
 
     The salt is the partition that a row comes from. That separates even exact copies, and unlike a
     random number it is the same when a lost task runs again.
     """
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = ", ".join(f"{value}L" for value in sorted(hot_hashes)) or "NULL"
-    is_hot = F.expr(f"_hash IN ({listed})")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in lookup.keys))
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_hash", key_hash).withColumn("_salt", own_salt).drop("_hash"),
-        lookup.rows.withColumn("_hash", key_hash).withColumn("_salt", every_salt).drop("_hash"),
-    )
+
+    is_hot: Column
+    n_salts: int
+
+    @classmethod
+    def for_keys(cls, facts: DataFrame, all_keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Self]:
+        """The salting of each join key, from one pass over the facts."""
+        if not all_keys:
+            return {}
+        n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        types = dict(facts.dtypes)
+        # The casts make both sides hash a key alike, even if they store it in different types.
+        typed_keys = (", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys) for keys in all_keys)
+        key_hashes = [f"xxhash64({keys})" for keys in typed_keys]
+        frequent = frequent_values(facts, [F.expr(key_hash) for key_hash in key_hashes], HOT_SHARE)
+        saltings = {}
+        for keys, key_hash, hot_hashes in zip(all_keys, key_hashes, frequent):
+            listed = ", ".join(f"{value}L" for value in sorted(hot_hashes)) or "NULL"
+            saltings[keys] = cls(F.expr(f"{key_hash} IN ({listed})"), n_salts)
+        return saltings
+
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        own_salt = F.pmod(F.spark_partition_id(), F.lit(self.n_salts))
+        return facts.withColumn("_salt", F.when(self.is_hot, own_salt).otherwise(0))
+
+    def join(self, scattered: DataFrame, lookup: Lookup, how: str, null_safe: bool = False) -> DataFrame:
+        last_salt = F.when(self.is_hot, self.n_salts - 1).otherwise(0)
+        copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return _join(scattered, copies, (*lookup.keys, "_salt"), how, null_safe).drop("_salt")
 
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -147,15 +175,49 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: boo
     match each other. If any lookup is too large to broadcast, ``facts`` is read once more to find
     its frequent keys.
     """
-    large_keys = list(dict.fromkeys(lookup.keys for lookup in lookups if not lookup.is_small))
-    hashes = [F.xxhash64(*keys) for keys in large_keys]
-    hot_hashes = dict(zip(large_keys, frequent_values(facts, hashes, HOT_SHARE))) if large_keys else {}
+    saltings = _Salting.for_keys(facts, sorted({lookup.keys for lookup in lookups if not lookup.is_small}))
     joined = facts
     for lookup in lookups:
         if lookup.is_small:
             joined = _join(joined, F.broadcast(lookup.rows), lookup.keys, how, null_safe)
         else:
-            left, right = _salted(joined, lookup, hot_hashes[lookup.keys])
-            joined = _join(left, right, (*lookup.keys, "_salt"), how, null_safe).drop("_salt")
+            salting = saltings[lookup.keys]
+            joined = salting.join(salting.scatter(joined), lookup, how, null_safe)
     own = facts.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
+
+
+class Facts:
+    """A large table that an iteration joins to ever new lookups. Use it in a ``with`` block.
+
+    Its ``rows`` are staged once. For lookups that are too large to broadcast, a copy per join key is
+    salted, partitioned, sorted and cached on first use. Later joins then shuffle the lookup alone.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = stage(rows)
+        self._arranged: dict[tuple[str, ...], tuple[_Salting, DataFrame]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for _, copy in self._arranged.values():
+            copy.unpersist()
+
+    def joined_to(self, lookup: Lookup) -> DataFrame:
+        """The inner join of the rows and ``lookup``."""
+        if lookup.is_small:
+            return attach(self.rows, lookup, how="inner")
+        if lookup.keys not in self._arranged:
+            self._arranged[lookup.keys] = self._arrange(lookup.keys)
+        salting, copy = self._arranged[lookup.keys]
+        return salting.join(copy, lookup, "inner")
+
+    def _arrange(self, keys: tuple[str, ...]) -> tuple[_Salting, DataFrame]:
+        salting = _Salting.for_keys(self.rows, [keys])[keys]
+        columns = (*keys, "_salt")
+        copy = salting.scatter(self.rows).repartition(salting.n_salts, *columns).sortWithinPartitions(*columns)
+        # The planner sees how a cached table is partitioned only once it has been filled.
+        copy.persist().count()
+        return salting, copy

@@ -3,7 +3,6 @@
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,15 +35,6 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str)
     return numbered.withColumn(name, F.col(name) + shift).drop("_slice"), n_rows
 
 
-@dataclass(frozen=True)
-class Run:
-    """Equal rows in a sorted table: their ``values``, the position of the first, and their number."""
-
-    values: tuple
-    start: int
-    copies: int
-
-
 class Tally:
     """A table's distinct rows and their copies, sorted by all columns with nulls first.
 
@@ -64,24 +54,26 @@ class Tally:
             self._entries = sorted(self._sliced.groupBy("_slice").agg(F.sum("_copies")).collect())
         *self._starts, self.n_rows = accumulate((entry[-1] for entry in self._entries), initial=0)
 
-    def at(self, positions: Sequence[int]) -> list[Run]:
-        """The run that covers each position, counted from 0."""
+    def at(self, positions: Sequence[int]) -> list[tuple]:
+        """The row at each position, counted from 0."""
         found = [bisect_right(self._starts, position) - 1 for position in positions]
         if self._sliced is None:
-            return [Run(self._entries[i][:-1], self._starts[i], self._entries[i][-1]) for i in found]
-        runs = self._search_slices({self._entries[i][0]: self._starts[i] for i in found}, positions)
-        return [next(run for run in runs if 0 <= position - run.start < run.copies) for position in positions]
+            return [self._entries[index][:-1] for index in found]
+        runs = self._search_slices({self._entries[index][0]: self._starts[index] for index in found}, positions)
+        starts = sorted(runs)
+        return [runs[starts[bisect_right(starts, position) - 1]] for position in positions]
 
-    def _search_slices(self, slice_starts: dict[int, int], positions: Sequence[int]) -> list[Run]:
+    def _search_slices(self, slice_starts: dict[int, int], positions: Sequence[int]) -> dict[int, tuple]:
+        """The distinct rows that cover the positions, each under the position of its first copy."""
         within_slice = Window.partitionBy("_slice").orderBy(*self._columns)
         end = mapped(F.col("_slice"), slice_starts, "long") + F.sum("_copies").over(within_slice)
         start, copies = F.col("_start"), F.col("_copies")
         covering = (
             self._sliced.where(F.col("_slice").isin(list(slice_starts)))
-            .select(*self._columns, (end - copies).alias("_start"), copies)
+            .withColumn("_start", end - copies)
             .where(F.exists(F.lit(list(positions)), lambda at: (at >= start) & (at < start + copies)))
         )
-        return [Run(row[:-2], row[-2], row[-1]) for row in covering.collect()]
+        return {row[0]: row[1:] for row in covering.select(start, *self._columns).collect()}
 
 
 def quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float]:
@@ -90,8 +82,8 @@ def quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[flo
     if not tally.n_rows:
         return []
     places = [(tally.n_rows - 1) * share for share in shares]
-    runs = tally.at([nearest(place) for place in places for nearest in (math.floor, math.ceil)])
-    values = [run.values[0] for run in runs]
+    neighbours = [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
+    values = [value for (value,) in tally.at(neighbours)]
     return [
         below + (above - below) * (place - math.floor(place))
         for place, below, above in zip(places, values[::2], values[1::2])

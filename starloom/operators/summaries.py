@@ -6,13 +6,13 @@ the catalogue.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import nearest_week
 from starloom.functions.numeric import power_of_two_band, total, weighted_mean
+from starloom.functions.records import stacked
 from starloom.operators.features import movie_years
 from starloom.operators.ranking import with_position
 from starloom.sources.scratch import checkpoint
@@ -127,12 +127,6 @@ def size_of_log(ratings: DataFrame) -> DataFrame:
     return sizes.select(ratings.agg(F.count("*")).scalar().alias("n_rows"), "*", density.alias("density"))
 
 
-def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Tables with equal columns, one below the other, each marked with its name in column ``label``."""
-    marked = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, marked)
-
-
 def spread_by_band(ratings: DataFrame) -> DataFrame:
     """The range of deviations and means of users and movies, by power-of-two band of their activity."""
     spreads = stacked({side: spread(ratings, key).drop(key) for side, key in SIDES.items()}, "side")

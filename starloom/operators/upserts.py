@@ -1,16 +1,58 @@
 """Stored tables that are kept current from deliveries. Repeating a delivery changes no stored value."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.lookup import Lookup, attach
 from starloom.operators.matrix import greatest_per_key
-from starloom.sources.store import TableStore, changing
+from starloom.operators.summaries import added_up
+from starloom.session import on_all_cores
+from starloom.sources.store import Change, TableStore, changing
 from starloom.sources.tables import PAIR, RATING_COLUMNS, usable
 from starloom.sources.text_files import sort_movie_lines
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per value of ``keys``, which are never null.
+
+    ``combine`` reduces rows to one per key, and must give the same whether applied at once or in
+    steps. A batch is stored beside a large table and merged into it only once enough has gathered,
+    so that on average it costs little more than its own size.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_sums(cls, name: str, key: str) -> Self:
+        """A table in which batches add up."""
+        return cls(name, (key,), partial(added_up, key=key))
+
+    def upsert(self, change: Change, batch: DataFrame) -> None:
+        """Merge a batch into the table as part of a change."""
+        change.append(self.name, batch, self.combine)
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The current rows. While the unmerged batches are small, the rows they leave alone are not shuffled."""
+        merged = store.read(self.name, slice(1))
+        if store.n_parts(self.name) == 1:
+            return merged
+        recent = store.read(self.name, slice(1, None))
+        touched = Lookup.of_keys(recent, *self.keys)
+        if not touched.is_small:
+            return self.combine(merged.unionByName(recent))
+        changed = self.combine(attach(merged, touched, how="left_semi").unionByName(recent))
+        return attach(merged, touched, how="left_anti").unionByName(changed)
+
+
 def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
     """All rows, cut into consecutive ranges of a rising id that is never null."""
     low, high = rows.agg(F.min(serial), F.max(serial)).first()
@@ -28,7 +70,7 @@ def _current_per_pair(rows: DataFrame) -> DataFrame:
 class CurrentRatings:
     """A stored table with the current rating of every user and movie."""
 
-    _TABLE = "current_ratings"
+    _TABLE = KeyedTable("current_ratings", PAIR, _current_per_pair)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -36,7 +78,7 @@ class CurrentRatings:
 
     def merge_log(self, ratings: DataFrame) -> None:
         """Take in the rating log."""
-        self._merge(ratings.withColumn("event_id", F.lit(None).cast("long")), in_log=True)
+        self._merge(on_all_cores(ratings).withColumn("event_id", F.lit(None).cast("long")), in_log=True)
 
     def merge_events(self, events: DataFrame) -> None:
         """Take in a batch of events. They may be late, redelivered or out of order."""
@@ -45,11 +87,11 @@ class CurrentRatings:
     def _merge(self, rows: DataFrame, in_log: bool) -> None:
         batch = usable(rows).select(*RATING_COLUMNS, "event_id", F.lit(in_log).alias("in_log"))
         with changing(self._spark, self._folder) as change:
-            change.upsert(self._TABLE, batch, _current_per_pair)
+            self._TABLE.upsert(change, batch)
 
     def read(self) -> DataFrame:
         """The ratings, with an ``outcome`` that says whether events inserted, updated or kept each."""
-        current = TableStore(self._spark, self._folder).read(self._TABLE, _current_per_pair)
+        current = self._TABLE.read(TableStore(self._spark, self._folder))
         outcome = F.when(~F.col("in_log"), "inserted").when(F.isnull("event_id"), "kept").otherwise("updated")
         return current.select(*RATING_COLUMNS, outcome.alias("outcome"))
 
@@ -84,6 +126,8 @@ class Catalogue:
                 .select("movie_id", F.coalesce(new, old).alias("entry"), outcome.alias("outcome"))
             )
             change.replace(self._TABLE, merged.select("movie_id", "entry.*", "outcome"))
+            if "quarantine" in change.names:
+                bad = bad.join(change.read("quarantine"), lines.columns, "left_anti")
             change.append("quarantine", bad)
 
     def read(self) -> DataFrame:

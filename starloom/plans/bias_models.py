@@ -13,6 +13,7 @@ from starloom.models.bias import DEFAULT_PENALTIES, NO_PENALTIES, BiasModel, Mov
 from starloom.models.incremental import IncrementalBiasModel
 from starloom.models.joint import fit_jointly
 from starloom.models.recommend import recommend_by_bias
+from starloom.models.trials import BiasFamily
 from starloom.operators.features import movie_years, year_lookup
 from starloom.operators.lookup import attach
 from starloom.operators.upserts import in_batches
@@ -34,7 +35,8 @@ def _with_year(pairs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tuning.error_surface(usable_ratings(spark, data_dir), usable_events(spark, data_dir))
+    family = BiasFamily.fit(usable_ratings(spark, data_dir), tuning.PENALTY_GRID)
+    return tuning.error_surface(family, usable_events(spark, data_dir))
 
 
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from starloom.plans.common_sql import (
 _BIAS = "mu + b_movie + b_user"
 _BIAS_YEAR = f"{_BIAS} + b_year"
 _REQUEST = "request_id, user_id, movie_id"
-_TRIALS_ON_FEED = f"{USABLE}, {EVENTS}, {trials('SELECT *, 0 AS run FROM usable', 'SELECT *, 0 AS run FROM new_events')}"
+_TRIALS_ON_FEED = ", ".join(
+    [USABLE, EVENTS, trials("SELECT *, 0 AS run FROM usable", "SELECT *, 0 AS run FROM new_events")]
+)
 _SURFACE = f"""
 surface AS MATERIALIZED (
     SELECT movie_step, user_step, lambda_movie, lambda_user, count(*) AS n, {rmse_of('estimate')} AS rmse
@@ -156,7 +158,7 @@ FROM trials, (VALUES ('movie'), ('user')) sides(side) GROUP BY ALL""",
 YEARLY_BACKTEST = query(
     USABLE,
     """
-dated AS (SELECT *, CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS rating_year FROM usable WHERE ts IS NOT NULL),
+dated AS (SELECT *, year(make_timestamp(ts * 1000000))::INTEGER AS rating_year FROM usable WHERE ts IS NOT NULL),
 runs AS (SELECT rating_year AS run, count(*) AS n_rows FROM dated GROUP BY 1),
 penalties(lambda_movie, lambda_user) AS (VALUES (1, 2))""",
     trials("SELECT * FROM dated JOIN runs ON rating_year < run", "SELECT *, rating_year AS run FROM dated"),

@@ -93,10 +93,11 @@ user_trials AS (
     SELECT run, lambda_movie, user_id, count(*) AS n_user, sum(rating - centred.mu - b_movie) AS residual
     FROM centred JOIN movie_trials USING (run, movie_id) GROUP BY ALL
 ),
+known_movies AS MATERIALIZED (SELECT * FROM ({test}) JOIN movie_trials USING (run, movie_id)),
+known_pairs AS MATERIALIZED (SELECT * FROM known_movies JOIN user_trials USING (run, lambda_movie, user_id)),
 trials AS (
     SELECT *, mu + b_movie + residual / (n_user + lambda_user) AS estimate
-    FROM ({test}) JOIN movie_trials USING (run, movie_id) JOIN user_trials USING (run, lambda_movie, user_id)
-    JOIN penalties USING (lambda_movie)
+    FROM known_pairs JOIN penalties USING (lambda_movie)
 )"""
 
 

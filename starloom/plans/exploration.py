@@ -129,7 +129,7 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spline with its band through every movie's mean rating against its number of ratings."""
-    return smoothing.penalized_spline(popularity_moments(_by_movie(spark, data_dir)), "popularity")
+    return smoothing.popularity_curve(popularity_moments(_by_movie(spark, data_dir)))
 
 
 def variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:

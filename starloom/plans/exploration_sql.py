@@ -50,16 +50,18 @@ reaches AS (
     SELECT grid_index, x, y, abs(px - x) AS h FROM positions, points, extent
     QUALIFY row_number() OVER (PARTITION BY grid_index, x ORDER BY h) = floor(0.75 * n)
 ),
-sums AS (
-    SELECT *, sum(w) OVER near AS s0, sum(w * z) OVER near AS s1, sum(w * z ** 2) OVER near AS s2,
-              sum(w * z ** 3) OVER near AS s3, sum(w * z ** 4) OVER near AS s4
-    FROM (SELECT *, (px - x) / h AS z, (1 - abs(z) ** 3) ** 3 AS w FROM reaches, points WHERE abs(px - x) < h)
-    WINDOW near AS (PARTITION BY grid_index, x)
+offsets AS (
+    SELECT *, (1 - (abs(px - x) / h) ** 3) ** 3 AS w, sum(w * px) OVER near / sum(w) OVER near AS centre
+    FROM reaches, points WHERE abs(px - x) < h WINDOW near AS (PARTITION BY grid_index, x)
 ),
+lines AS (
+    SELECT *, sum(w) OVER near AS s0, sum(w * u ** 2) OVER near AS s2, sum(w * u ** 3) OVER near AS s3
+    FROM (SELECT *, px - centre AS u, x - centre AS u0 FROM offsets) WINDOW near AS (PARTITION BY grid_index, x)
+),
+parabolas AS (SELECT *, u * (u - s3 / s2) - s2 / s0 AS q, u0 * (u0 - s3 / s2) - s2 / s0 AS q0 FROM lines),
 shares AS (
-    SELECT *, s2 * s4 - s3 * s3 AS c0, s2 * s3 - s1 * s4 AS c1, s1 * s3 - s2 * s2 AS c2,
-              w * (c0 + c1 * z + c2 * z * z) / (c0 * s0 + c1 * s1 + c2 * s2) AS l
-    FROM sums
+    SELECT *, w * (1 / s0 + u * u0 / s2 + q * q0 / sum(w * q * q) OVER (PARTITION BY grid_index, x)) AS l
+    FROM parabolas
 ),
 fits AS (
     SELECT grid_index, x, y, sum(l * py) AS fit, sqrt(sum(l * l)) AS norm, sum(l) FILTER (px = x) AS own
@@ -150,8 +152,11 @@ SELECT *, n_ratings / sum(n_ratings) OVER own AS rating_share,
 FROM tenths WINDOW own AS (PARTITION BY side)""",
 )
 
-VARIANCE_EXPLAINED = f"""
-SELECT dimension, count(*) AS n_groups, sum(n_ratings * (mean_rating - mean) ** 2 / nullif(squares, 0)) AS explained_share
-FROM ({EXPLORATION_REPORT}),
-     ({query(USABLE, 'SELECT avg(rating) AS mean, var_pop(rating) * count(*) AS squares FROM usable')})
-GROUP BY dimension"""
+VARIANCE_EXPLAINED = query(
+    USABLE,
+    "overall AS (SELECT avg(rating) AS mean, nullif(var_pop(rating) * count(*), 0) AS squares FROM usable)",
+    f"""
+SELECT dimension, count(n_ratings) AS n_groups, sum(n_ratings * (mean_rating - mean) ** 2 / squares) AS explained_share
+FROM unnest({list(_DIMENSIONS)}) dimensions(dimension) LEFT JOIN ({EXPLORATION_REPORT}) USING (dimension), overall
+GROUP BY dimension""",
+)

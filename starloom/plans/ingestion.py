@@ -36,9 +36,8 @@ def archive_load_ledger(spark: SparkSession, data_dir: str, output_dir: str | No
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good lines of the delivered rating files as typed rows; bad lines are stored with a reason."""
     files = output_folder(spark, "rating-files")
-    write_lines(read_table(spark, data_dir, "rating_lines"), files, sharded=True)
-    lines = read_lines(spark, files, sharded=True)
-    return load_rating_lines(lines, output_folder(spark, "ratings", output_dir)).read("ratings")
+    write_lines(read_table(spark, data_dir, "rating_lines"), files)
+    return load_rating_lines(read_lines(spark, files), output_folder(spark, "ratings", output_dir)).read("ratings")
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:

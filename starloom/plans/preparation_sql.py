@@ -81,7 +81,8 @@ UNPIVOT_PRESENCE = query(
     _TOP_MOVIES,
     """
 SELECT user_id, movie_id, rating IS NULL AS is_missing
-FROM (SELECT DISTINCT user_id, top_movies.movie_id FROM usable, top_movies) LEFT JOIN latest USING (user_id, movie_id)""",
+FROM (SELECT DISTINCT user_id, top_movies.movie_id FROM usable, top_movies)
+LEFT JOIN latest USING (user_id, movie_id)""",
 )
 
 RATING_TRIPLES = query(

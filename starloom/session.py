@@ -1,11 +1,11 @@
-"""Starting a Spark session and sharing it between independent actions."""
+"""Starting a Spark session and keeping its cores busy."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark cuts no file into splits below the first size. The second holds ratings enough for a task.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_TASK_WORTH_BYTES = 384 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Under ``spark-submit``, leave ``master`` out."""
@@ -41,3 +45,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
             return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that come from a few small files, ahead of work that costs more per row than a shuffle.
+
+    A million ratings compress into a single split, which one core would work through alone. Input
+    that is large enough to give every core a split is returned as it is.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if n_bytes >= n_cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    n_tasks = min(n_cores, n_bytes // _TASK_WORTH_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) > 0 else rows

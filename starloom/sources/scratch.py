@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     because a temporary folder would be visible to one machine only.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or urlparse(configured).path not in current:
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
         return context.getCheckpointDir()
 
 

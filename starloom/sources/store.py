@@ -18,12 +18,13 @@ from starloom.session import concurrently
 from starloom.sources.folders import Folder, child
 from starloom.sources.scratch import unique_name
 
-# Reduces rows to one per key. It must give the same result whether applied at once or in steps.
-Combine = Callable[[DataFrame], DataFrame]
-
 _VERSIONS = "_versions"
+
+# Appended parts are rewritten as one once together they are this many times the size of their oldest.
+_COMPACTION_FACTOR = 4
+
+# Parts that can be reduced by key are also rewritten as long as together they are this small.
 _SMALL_TABLE_BYTES = 4 * 1024 * 1024
-_MAX_PENDING_BATCHES = 32
 
 
 class IncompleteTableError(RuntimeError):
@@ -45,6 +46,16 @@ def _latest_version(folder: Folder) -> int:
     return version
 
 
+def _due_for_compaction(parts: Mapping[str, int], small_bytes: int) -> list[str]:
+    """The newest parts that are worth rewriting as one. This keeps the number of parts logarithmic."""
+    remaining = sum(parts.values())
+    for index, size in enumerate(parts.values()):
+        if remaining <= small_bytes or remaining >= _COMPACTION_FACTOR * size:
+            return list(parts)[index:]
+        remaining -= size
+    return []
+
+
 class TableStore:
     """The latest complete version of a folder: named tables and a dictionary of ``notes``."""
 
@@ -56,9 +67,10 @@ class TableStore:
         self._tables = listed.get("tables", {})
         self.notes = listed.get("notes", {})
 
-    def has(self, name: str) -> bool:
-        """Whether this version holds the table."""
-        return name in self._tables
+    @property
+    def names(self) -> list[str]:
+        """The tables that this version holds."""
+        return sorted(self._tables)
 
     def note(self, name: str) -> Any:
         """A note that must have been committed."""
@@ -66,18 +78,26 @@ class TableStore:
             raise IncompleteTableError(f"{self._folder.path} holds no completely written {name!r}")
         return self.notes[name]
 
-    def read(self, name: str, combine: Combine | None = None) -> DataFrame:
-        """A table. One that is kept by :meth:`Change.upsert` needs the same ``combine`` here."""
-        if not self.has(name):
+    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """A table, or the chosen ones of its parts, which are ordered from the oldest to the newest."""
+        if name not in self._tables:
             raise IncompleteTableError(f"{self._folder.path} holds no completely written table {name!r}")
-        parts = self._tables[name]["parts"]
-        for part, size in parts.items():
+        chosen = list(self._parts(name).items())[parts]
+        for part, size in chosen:
             if not self._folder.exists(part) or self._folder.size(part) < size:
                 raise IncompleteTableError(f"files are missing from {child(self._folder.path, part)}")
-        rows = self._scan(list(parts), StructType.fromJson(self._tables[name]["schema"]))
-        return combine(rows) if combine is not None and len(parts) > 1 else rows
+        return self._scan(name, [part for part, _ in chosen])
+
+    def n_parts(self, name: str) -> int:
+        """In how many parts a table lies; 0 if there is no such table."""
+        return len(self._parts(name))
 
-    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
+    def _parts(self, name: str) -> dict[str, int]:
+        """The subfolders of a table and their sizes in bytes."""
+        return self._tables[name]["parts"] if name in self._tables else {}
+
+    def _scan(self, name: str, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [child(self._folder.path, part) for part in parts]
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
@@ -94,24 +114,17 @@ class Change(TableStore):
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return the added rows as written."""
-        return self._write(name, rows, kept_parts=self._parts(name))
-
-    def upsert(self, name: str, rows: DataFrame, combine: Combine) -> None:
-        """Merge a batch into a table with one row per key.
+    def append(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``rows`` as a new part, which takes in the newest parts once those have grown numerous.
 
-        A large table is rewritten only once the batches waiting beside it reach half its size or
-        grow numerous. Until then a batch costs its own size, and readers combine the parts.
+        ``combine`` reduces whatever goes into the new part, for instance to one row per key.
         """
-        merged, *pending = list(self._parts(name).values()) or [None]
-        due = merged is not None and (
-            merged <= max(_SMALL_TABLE_BYTES, 2 * sum(pending)) or len(pending) >= _MAX_PENDING_BATCHES
-        )
-        if due:
-            self.replace(name, combine(self.read(name).unionByName(rows)))
-        else:
-            self.append(name, combine(rows))
+        parts = self._parts(name)
+        absorbed = _due_for_compaction(parts, _SMALL_TABLE_BYTES if combine else 0)
+        if absorbed:
+            rows = self._scan(name, absorbed).unionByName(rows)
+        kept = {part: size for part, size in parts.items() if part not in absorbed}
+        self._write(name, combine(rows) if combine else rows, kept)
 
     def commit(self) -> None:
         """Publish this version. It fails if another writer has published one in the meantime."""
@@ -119,9 +132,6 @@ class Change(TableStore):
         self._folder.write_text(draft, json.dumps({"tables": self._tables, "notes": self.notes}))
         self._folder.move(draft, _version_file(self.version + 1))
 
-    def _parts(self, name: str) -> dict[str, int]:
-        return self._tables[name]["parts"] if self.has(name) else {}
-
     def _write(
         self, name: str, rows: DataFrame, kept_parts: dict[str, int], partition_by: str | None = None
     ) -> DataFrame:
@@ -129,7 +139,7 @@ class Change(TableStore):
         rows.write.parquet(child(self._folder.path, part), partitionBy=partition_by)
         parts = {**kept_parts, part: self._folder.size(part)}
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return self._scan([part], rows.schema)
+        return self._scan(name, [part])
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from starloom.sources.folders import child
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 PAIR = ("user_id", "movie_id")
 SIDES = {"user": "user_id", "movie": "movie_id"}
+OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 SCHEMAS = {
     "ratings": "user_id long, movie_id long, rating double, ts long",

@@ -18,43 +18,52 @@ from starloom.models.evaluation import with_meets_target
 from starloom.operators.features import catalogue_lookup
 from starloom.operators.lookup import attach
 from starloom.operators.matrix import greatest_per_key
-from starloom.operators.summaries import added_up, described, mean_rating, moments
+from starloom.operators.summaries import described, mean_rating, moments
+from starloom.operators.upserts import KeyedTable
 from starloom.sources.scratch import checkpoint
 from starloom.sources.store import Change, TableStore
 from starloom.sources.tables import PAIR, usable
 from starloom.sources.text_files import sort_rating_lines
 from starloom.streaming.sink import start_updates
 
-_by_week = partial(added_up, key="week_date")
-_by_movie = partial(added_up, key="movie_id")
-_latest_by_pair = partial(greatest_per_key, keys=PAIR, order=["ts", "event_id", "rating"])
+_WEEKS = KeyedTable.of_sums("weeks", "week_date")
+_MOVIES = KeyedTable.of_sums("movies", "movie_id")
+_ERRORS = KeyedTable.of_sums("errors", "week_date")
+_LATEST = KeyedTable("latest", PAIR, partial(greatest_per_key, keys=PAIR, order=["ts", "event_id", "rating"]))
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each usable event once. A copy may come back after any delay, so no watermark may expire its id."""
-    return usable(feed).dropDuplicates(["event_id"])
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each usable event, in the one batch that brings it first. Needs update mode.
+
+    A copy may come back after any delay, so no watermark may expire its id. ``dropDuplicates`` would
+    send all copies of an event to one task, whereas an aggregation merges them before the shuffle.
+    An event is new as long as the earliest and the latest batch that brought it are the same.
+    """
+    deliveries = usable(feed).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return deliveries.groupBy("event_id", *columns).agg(is_new.alias("is_new")).where("is_new").select(*columns)
 
 
-def _dated_events(feed: DataFrame) -> DataFrame:
-    return _first_deliveries(feed.withColumn("week_date", nearest_week(F.col("ts"))).dropna(subset="week_date"))
+def _dated(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("week_date", nearest_week(F.col("ts"))).dropna(subset="week_date")
 
 
 def start_weekly_means(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep count and sum of the ratings of each week, and count those logged over a week after they were given."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        is_late = F.col("logged_at") > F.timestamp_seconds(F.col("ts") + WEEK_SECONDS)
         sums = batch.groupBy("week_date").agg(
-            F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.count_if(is_late).alias("n_late")
+            F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.count_if("is_late").alias("n_late")
         )
-        change.upsert("weeks", sums, _by_week)
+        _WEEKS.upsert(change, sums)
 
-    return start_updates(_dated_events(feed), folder, update, every)
+    events = _dated(feed).withColumn("is_late", F.col("logged_at") > F.timestamp_seconds(F.col("ts") + WEEK_SECONDS))
+    return start_updates(first_deliveries(events, "week_date", "rating", "is_late"), folder, update, every)
 
 
 def weekly_means(spark: SparkSession, folder: str) -> DataFrame:
     """``week_date, n_ratings, mean_rating, n_late``."""
-    weeks = TableStore(spark, folder).read("weeks", _by_week)
+    weeks = _WEEKS.read(TableStore(spark, folder))
     return weeks.select("week_date", "n_ratings", mean_rating().alias("mean_rating"), "n_late")
 
 
@@ -62,9 +71,9 @@ def start_movie_statistics(feed: DataFrame, folder: str, every: str | None = Non
     """Keep the moments of every movie's ratings."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        change.upsert("movies", moments(batch, "movie_id"), _by_movie)
+        _MOVIES.upsert(change, moments(batch, "movie_id"))
 
-    return start_updates(_first_deliveries(feed), folder, update, every)
+    return start_updates(first_deliveries(feed, "movie_id", "rating"), folder, update, every)
 
 
 def movie_statistics(spark: SparkSession, folder: str, penalty: float = DEFAULT_PENALTIES.movie) -> DataFrame:
@@ -72,7 +81,7 @@ def movie_statistics(spark: SparkSession, folder: str, penalty: float = DEFAULT_
 
     Every event moves mu and with it all effects, so they are derived here instead of being stored.
     """
-    movies = TableStore(spark, folder).read("movies", _by_movie)
+    movies = _MOVIES.read(TableStore(spark, folder))
     b_movie = shrunk(excess(double(MovieTotals.stored(movies).weighted_mean)), penalty)
     statistics = described(movies.withColumn("b_movie", b_movie))
     return statistics.select("movie_id", "n_ratings", "mean_rating", "sd_rating", "b_movie")
@@ -82,14 +91,14 @@ def start_latest_ratings(feed: DataFrame, folder: str, every: str | None = None)
     """Keep each pair's event with the highest time, then id. Copies cannot win twice, so no state is needed."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        change.upsert("latest", batch, _latest_by_pair)
+        _LATEST.upsert(change, batch)
 
     return start_updates(usable(feed).select(*PAIR, "event_id", "rating", "ts"), folder, update, every)
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id, movie_id, event_id, rating, ts``."""
-    return TableStore(spark, folder).read("latest", _latest_by_pair).select(*PAIR, "event_id", "rating", "ts")
+    return _LATEST.read(TableStore(spark, folder)).select(*PAIR, "event_id", "rating", "ts")
 
 
 def start_line_ingest(lines: DataFrame, folder: str, movies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -98,7 +107,7 @@ def start_line_ingest(lines: DataFrame, folder: str, movies: DataFrame, every: s
 
     def update(batch: DataFrame, change: Change) -> None:
         good, bad = sort_rating_lines(batch)
-        change.append("ratings", attach(good.drop("file_name"), catalogue))
+        change.append("ratings", attach(good.drop("file_name"), catalogue.narrowed_to(good)))
         change.append("quarantine", bad)
 
     return start_updates(lines, folder, update, every)
@@ -113,7 +122,7 @@ def start_scoring(requests: DataFrame, folder: str, model: BiasModel, every: str
     """Append every request with its prediction."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        change.append("answers", model.predict(batch).select(*batch.columns, "prediction"))
+        change.append("answers", model.narrowed_to(batch).predict(batch).select(*batch.columns, "prediction"))
 
     return start_updates(requests, folder, update, every)
 
@@ -127,18 +136,20 @@ def start_error_monitor(feed: DataFrame, folder: str, model: BiasModel, every: s
     """Keep, per week, the model's squared error and how many events it could and could not predict."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        predicted = model.predict(checkpoint(batch))
+        # The batch is read several times, but the stateful step that produces it should run once.
+        events = checkpoint(batch)
+        predicted = model.narrowed_to(events).predict(events)
         sums = predicted.groupBy("week_date").agg(
             F.count("prediction").alias("n_scored"),
             F.count_if(F.isnull("prediction")).alias("n_missing"),
             F.sum(squared_error(F.col("prediction"))).alias("error_sum"),
         )
-        change.upsert("errors", sums, _by_week)
+        _ERRORS.upsert(change, sums)
 
-    return start_updates(_dated_events(feed), folder, update, every)
+    return start_updates(first_deliveries(_dated(feed), *PAIR, "rating", "week_date"), folder, update, every)
 
 
 def weekly_errors(spark: SparkSession, folder: str) -> DataFrame:
     """``week_date, n_scored, n_missing, rmse, meets_target``."""
-    weeks = TableStore(spark, folder).read("errors", _by_week)
+    weeks = _ERRORS.read(TableStore(spark, folder))
     return with_meets_target(weeks.withColumn("rmse", F.sqrt(F.try_divide("error_sum", "n_scored"))).drop("error_sum"))

@@ -49,7 +49,7 @@ def start_updates(
         change.notes["batch_id"] = batch_id
         change.commit()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", child(folder, "_progress"))
+    writer = stream.writeStream.foreachBatch(apply_once).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
-        return writer.start()
+        return writer.start(checkpointLocation=child(folder, "_progress"))

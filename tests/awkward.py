@@ -11,7 +11,7 @@ USERS = [-(2**63), -7, 0, 2**31, 2**63 - 1, *range(1, 80)]
 MOVIES = [-3, 0, 2**40, 2**63 - 1, *range(1, 60)]
 HOT_USER, HOT_MOVIE = USERS[1], MOVIES[2]
 
-ODD_TITLES = [None, "", "No Year", "Two (1984) (2001)", "Short (95)", "Range (2007-2008)", "Wide (１９８７)", "Nil (0000)"]
+ODD_TITLES = [None, "", "No Year", "A (1984) (2001)", "B (95)", "C (2007-2008)", "D (１９８７)", "E (0000)"]
 GENRES = [None, "", "Saga", "saga", " Saga", "Saga|Farce", "Farce|Saga", "Féerie", "～", "\U0001f3ac"]
 
 # Deliberately malformed lines, made up for the tests.
@@ -114,7 +114,7 @@ def write_awkward_tables(folder: Path) -> str:
         movies=movies,
         rating_feed=_feed(dice),
         score_requests=[(number, *pair) for number, pair in enumerate([*asked, *[(None, None)] * 100])],
-        rating_lines=[(number, f"drop/{number % 3} a.dat", text) for number, text in enumerate(RATING_LINES)],
+        rating_lines=[(number, f"drop/{number % 3} +é%.dat", text) for number, text in enumerate(RATING_LINES)],
         movie_lines=enumerate(MOVIE_LINES),
         rating_archives=_archives(ratings),
     )

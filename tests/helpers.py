@@ -12,6 +12,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.tables import SCHEMAS, small_table
@@ -86,7 +87,8 @@ def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def _agree(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
@@ -98,6 +100,17 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert all(_agree(*values, tolerance) for values in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this failure is made up for the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,0 +1,49 @@
+"""The dense core equals what peeling one wave after another leaves."""
+
+from collections import Counter
+from itertools import product
+
+import pytest
+
+from starloom.operators import core
+from starloom.plans import preparation
+from tests.helpers import assert_same_rows, ratings_of, usable_frame
+
+CLIQUE = list(product([-1, -2, -3], repeat=2))
+
+
+def _degrees(pairs: set[tuple]) -> Counter:
+    return Counter(node for user, movie in pairs for node in (("user", user), ("movie", movie)))
+
+
+def _brute_force(pairs) -> list[tuple]:
+    standing = set(pairs)
+    before = _degrees(standing)
+    while (now := _degrees(standing)) and min(now.values()) <= 2:
+        standing = {(user, movie) for user, movie in standing if now["user", user] > 2 and now["movie", movie] > 2}
+    return [(*node, before[node], n_pairs) for node, n_pairs in now.items()]
+
+
+def _chain(length: int) -> list[tuple]:
+    """A path whose members each lean once on the clique, so that it falls one member at a time."""
+    path = [(step // 2, (step + 1) // 2) for step in range(2 * length - 1)]
+    return CLIQUE + path + [pair for member in range(length) for pair in ((member, -1), (-1, member))]
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_core_of_whole_tables(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    ratings = usable_frame(folder)
+    assert_same_rows(preparation.dense_core(spark, folder), _brute_force(zip(ratings.user_id, ratings.movie_id)))
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        pytest.param(CLIQUE[1:] * 3, id="repeats do not count"),
+        pytest.param(_chain(400), id="a long chain falls"),
+        pytest.param([*_chain(20), (19, 0)], id="a ring stands"),
+    ],
+)
+def test_core_of_shapes(spark, no_broadcasts, pairs):
+    assert_same_rows(core.dense_core(ratings_of(spark, pairs)), _brute_force(pairs))

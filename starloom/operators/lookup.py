@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from starloom.sources.scratch import checkpoint, stage
 
-BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastBytes"
+# Measured tables are broadcast up to Spark's own threshold where a session sets it, else up to this size.
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Keys that hold more than this share of the rows are spread, so there are at most 1,000 of them.
@@ -44,9 +45,9 @@ def _extra_bytes(value: Column, data_type: DataType) -> Column | None:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if spark.conf.get(BROADCAST_LIMIT_SETTING, None) is None:
+        return DEFAULT_BROADCAST_LIMIT
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table may be broadcast. It never may where Spark's own broadcasts are off."""
+        """Whether the table may be broadcast."""
         return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
 
@@ -208,7 +209,9 @@ class Facts:
     def joined_to(self, lookup: Lookup) -> DataFrame:
         """The inner join of the rows and ``lookup``."""
         if lookup.is_small:
-            return attach(self.rows, lookup, how="inner")
+            # A copy that is sorted by another key lets the sums per that key finish before their shuffle.
+            copies = (copy.drop("_salt") for _, copy in self._arranged.values())
+            return attach(next(copies, self.rows), lookup, how="inner")
         if lookup.keys not in self._arranged:
             self._arranged[lookup.keys] = self._arrange(lookup.keys)
         salting, copy = self._arranged[lookup.keys]

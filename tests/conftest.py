@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from starloom.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.helpers import setting, write_tables
@@ -46,5 +47,5 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Makes every join take the way that it takes for large tables."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, BROADCAST_LIMIT_SETTING, "-1"):
         yield

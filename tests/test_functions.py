@@ -51,8 +51,14 @@ def test_weeks_and_years_ignore_the_session_time_zone(spark, zone):
 
 
 @pytest.mark.parametrize("function", [dates.instant, dates.nearest_week, dates.calendar_year])
-def test_times_outside_the_calendar_give_null(spark, function):
-    _assert_maps(spark, function, "long", dict.fromkeys([None, 2**63 - 1, -(2**63), 1_672_531_200_000]))
+def test_times_that_no_timestamp_can_hold_give_null(spark, function):
+    _assert_maps(spark, function, "long", dict.fromkeys([None, 2**63 - 1, -(2**63), 10**13]))
+
+
+def test_times_beyond_the_year_9999_still_have_their_week(spark):
+    sunday = 3 + 7 * 2_700_000
+    expected = {sunday * 86_400 + 3600: sunday, (6 - sunday) * 86_400 - 3600: 6 - sunday}
+    _assert_maps(spark, lambda ts: F.unix_date(dates.nearest_week(ts)), "long", expected)
 
 
 def test_clipping_keeps_null(spark):

@@ -1,5 +1,6 @@
 """Movie and user effects that are fitted jointly instead of one after the other."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from starloom.session import on_all_cores
 from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import PAIR
 
+_log = logging.getLogger(__name__)
+
 SETTLED_WITHIN = 0.0009
 
 
@@ -43,6 +46,7 @@ def fit_jointly(
             if largest_move is None or largest_move <= tolerance:
                 return replace(start, movies=movies, users=users)
 
+            _log.info("movie effects still move by up to %.4f", largest_move)
             jump = drift / stiffness if stiffness else 0.0
             movies = movies.select("n_ratings", b_movie=F.col("b_movie") + jump)
             users = replace(users, rows=checkpoint(refit("user", penalties.user, movies, "b_movie")))

@@ -14,7 +14,9 @@ from starloom.functions.hashing import fold_of_pair
 from starloom.functions.records import stacked
 from starloom.models.bias import Penalties
 from starloom.models.trials import BiasFamily, Rotation, movie_estimate, trial_prediction
-from starloom.sources.scratch import checkpoint
+from starloom.session import on_all_cores
+from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.tables import PAIR
 
 # Each penalty is tried from 0 to 3 in steps of 0.15.
 PENALTY_GRID = tuple(0.15 * step for step in range(21))
@@ -54,7 +56,9 @@ def cross_validated_surface(
     ratings: DataFrame, grid: Sequence[float] = PENALTY_GRID, n_folds: int = N_FOLDS, seed: int = 1
 ) -> DataFrame:
     """As :func:`error_surface`, pooled over folds that are each predicted from the others."""
-    return _surface(Rotation.fit(ratings, fold_of_pair(n_folds, seed), operator.ne, grid).trials, grid)
+    # Hashing costs more than any of the passes that follow, so it is done once.
+    folded = stage(on_all_cores(ratings).select(*PAIR, "rating", fold_of_pair(n_folds, seed).alias("part")))
+    return _surface(Rotation.fit(folded, operator.ne, grid).trials, grid)
 
 
 def best_row(surface: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The dense core of the rating matrix: users and movies that keep enough ratings among each other."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from starloom.operators.summaries import FEW_RATINGS
 from starloom.sources.scratch import checkpoint, stage
 from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES
 
+_log = logging.getLogger(__name__)
+
 # Peeling that lasts longer than this many waves is following chains of barely sufficient ids.
 _PLAIN_WAVES = 6
 
@@ -86,6 +89,7 @@ def dense_core(ratings: DataFrame, more_than: int = FEW_RATINGS) -> DataFrame:
     n_waves = 0
     while leaving := _side_lookups(nodes, F.col("n_core_pairs") <= more_than):
         n_waves += 1
+        _log.info("wave %d removes %d ids", n_waves, sum(ids.n_rows for ids in leaving.values()))
         changes = _losses(pairs, leaving)
         if n_waves > _PLAIN_WAVES and (doomed := _doomed(pairs, nodes, more_than)) is not None:
             changes = changes.unionByName(doomed.withColumn("n_core_pairs", F.lit(-_FRAGILE_MARGIN)))

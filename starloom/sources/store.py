@@ -6,6 +6,7 @@ a reader never sees half a model. Nothing is overwritten or deleted. A folder ha
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -18,6 +19,8 @@ from starloom.session import concurrently
 from starloom.sources.folders import Folder, child
 from starloom.sources.scratch import unique_name
 
+_log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 
 # Appended parts are rewritten as one once together they are this many times the size of their oldest.
@@ -131,6 +134,7 @@ class Change(TableStore):
         draft = unique_name(f"{_VERSIONS}/draft")
         self._folder.write_text(draft, json.dumps({"tables": self._tables, "notes": self.notes}))
         self._folder.move(draft, _version_file(self.version + 1))
+        _log.info("committed version %d of %s", self.version + 1, self._folder.path)
 
     def _write(
         self, name: str, rows: DataFrame, kept_parts: dict[str, int], partition_by: str | None = None

@@ -1,6 +1,7 @@
 """Archives and text files, against reading them one by one in plain Python."""
 
 import io
+import random
 import re
 import zipfile
 from collections import Counter
@@ -13,7 +14,7 @@ from starloom.plans import ingestion
 from starloom.sources import archives, store
 from starloom.sources.store import TableStore
 from starloom.sources.tables import SCHEMAS, read_table, small_table
-from starloom.sources.text_files import read_lines
+from starloom.sources.text_files import read_lines, sort_rating_lines
 from tests.helpers import assert_same_rows, zipped
 
 WHOLE = " *([0-9]{1,18}) *"
@@ -48,6 +49,11 @@ def _lines(uploads: list[tuple], *base_names: str) -> list[tuple]:
     ]
 
 
+def _good_ratings(lines: list[str]) -> list[tuple]:
+    fields = (match.groups() for match in map(GOOD_RATING.fullmatch, lines) if match)
+    return [(int(user), int(movie), float(rating), int(ts)) for user, movie, rating, ts in fields if float(rating) <= 5]
+
+
 def _ledger(uploads: list[tuple]) -> list[tuple]:
     entries, seen = [], set()
     for upload in uploads:
@@ -76,13 +82,12 @@ def test_ingest_joins_good_lines_to_the_latest_titles_and_keeps_the_rest_aside(s
             catalogue[int(id_text)] = title, genres
         else:
             n_bad_entries += 1
-    matches = [GOOD_RATING.fullmatch(line) for *_, line in _lines(uploads, "ratings.dat")]
-    typed = [(int(match[1]), int(match[2]), float(match[3]), int(match[4])) for match in matches if match]
-    expected = [(*row, *catalogue.get(row[1], (None, None))) for row in typed if row[2] <= 5]
+    lines = [line for *_, line in _lines(uploads, "ratings.dat")]
+    expected = [(*row, *catalogue.get(row[1], (None, None))) for row in _good_ratings(lines)]
 
     assert_same_rows(ingestion.ingest_archives(spark, folder, tmp_path), expected)
     stored = TableStore(spark, tmp_path)
-    assert stored.read("bad_lines").count() == len(matches) - len(expected) + n_bad_entries
+    assert stored.read("bad_lines").count() == len(lines) - len(expected) + n_bad_entries
     damaged = [entry[:1] for entry in _ledger(uploads) if entry[2] == "damaged"]
     assert_same_rows(stored.read("damaged_archives").select("archive_id"), damaged)
 
@@ -132,6 +137,19 @@ def test_a_folder_is_read_with_subfolders_odd_names_and_empty_files(spark, tmp_p
     assert_same_rows(archives.read_archive_folder(spark, tmp_path), expected)
 
 
+def test_randomly_damaged_lines_are_judged_as_by_the_line_pattern(spark):
+    # A good line with random text put in its place here and there, made up for the test.
+    dice, lines = random.Random(5), []
+    for _ in range(5000):
+        pieces = list("12::345::2.5::67")
+        for _ in range(dice.randrange(3)):
+            pieces[dice.randrange(len(pieces))] = dice.choice([*"059 .:-e\t\r\u2028\u00a0٣", "", "::", "1" * 17])
+        lines.append("".join(pieces))
+    good, bad = sort_rating_lines(small_table(spark, zip(lines), "line_text string"))
+    assert_same_rows(good, _good_ratings(lines))
+    assert 1000 < bad.count() == len(lines) - len(_good_ratings(lines)) < 4000
+
+
 def test_bad_lines_of_text_files_are_kept_with_file_and_reason(spark, tmp_path):
     # Deliberately malformed lines, made up for the test.
     (tmp_path / "drop 1.dat").write_bytes(b"1::10::4.5::1000000000\r\n\n1::2::9::3\nx::2::3::4")

@@ -24,15 +24,16 @@ N_FOLDS = 5
 
 
 def _surface(trials: DataFrame, grid: Sequence[float]) -> DataFrame:
-    penalties = F.lit([float(value) for value in grid])
+    penalties = F.expr(f"array({', '.join(f'double({penalty})' for penalty in grid)})")
     errors = {
-        f"error_{step}": trial_prediction(F.col("estimate"), F.col("user_excess"), penalty) - F.col("rating")
+        f"error_{step}": F.expr(f"{trial_prediction('estimate', 'user_excess', penalty)} - rating")
         for step, penalty in enumerate(grid)
     }
     square_sums = F.array(*(F.expr(f"sum({name} * {name})") for name in errors))
     by_movie_step = (
         trials.select("*", F.posexplode("user_excesses").alias("movie_step", "user_excess"))
-        .withColumn("estimate", movie_estimate(F.get(penalties, "movie_step")))
+        .withColumn("lambda_movie", F.get(penalties, "movie_step"))
+        .withColumn("estimate", F.expr(movie_estimate("lambda_movie")))
         .withColumns(errors)
         .groupBy("movie_step")
         .agg(F.count("*").alias("n"), square_sums.alias("square_sums"))

@@ -42,6 +42,9 @@ _LARGE_BLOCK_RATINGS = 10_000_000
 _FEW_BLOCKS = 8
 _MOST_TRIALS_AT_ONCE = 8
 
+# The solver takes a checkpoint after at most this many iterations.
+_LONGEST_LINEAGE = 10
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -193,25 +196,28 @@ class RatingMatrix:
         triples = stage(indexed.withColumns(chosen).drop(*PAIR, "serial"))
         return cls(triples, ids, n_ratings, n_blocks, stand_ins)
 
-    def _fit_vectors(self, triples: DataFrame, settings: FactorSettings) -> dict[str, Lookup]:
-        """Per side, ``factors`` by index."""
+    def _alternate(self, triples: DataFrame, settings: FactorSettings) -> dict[str, DataFrame]:
+        """Per side, the solver's vectors by node."""
         if triples.isEmpty():
-            fitted = dict.fromkeys(SIDES, small_table(triples.sparkSession, [], "id int, features array<float>"))
-        else:
-            solver = ALS(
-                rank=settings.n_factors,
-                regParam=settings.penalty,
-                maxIter=settings.iterations,
-                seed=settings.seed,
-                numUserBlocks=self.n_blocks,
-                numItemBlocks=self.n_blocks,
-                itemCol="movie",
-            )
-            model = solver.fit(triples.select(*(_node(side).alias(side) for side in SIDES), "rating"))
-            fitted = {"user": model.userFactors, "movie": model.itemFactors}
+            return dict.fromkeys(SIDES, small_table(triples.sparkSession, [], "id int, features array<float>"))
+        solver = ALS(
+            rank=settings.n_factors,
+            regParam=settings.penalty,
+            maxIter=settings.iterations,
+            seed=settings.seed,
+            numUserBlocks=self.n_blocks,
+            numItemBlocks=self.n_blocks,
+            itemCol="movie",
+            # A checkpoint in the last iteration frees the shuffle files of the earlier ones at once.
+            checkpointInterval=max(1, min(settings.iterations - 1, _LONGEST_LINEAGE)),
+        )
+        model = solver.fit(triples.select(*(_node(side).alias(side) for side in SIDES), "rating"))
+        return {"user": model.userFactors, "movie": model.itemFactors}
 
+    def _fit_vectors(self, triples: DataFrame, settings: FactorSettings) -> dict[str, Lookup]:
+        """Per side, ``factors`` by index."""
         vectors = {}
-        for side, rows in fitted.items():
+        for side, rows in self._alternate(triples, settings).items():
             index, n_nodes = f"{side}_index", self.ids[side].n_rows + sum(self.stand_ins[side].values())
             vectors[side] = _vector_lookup(rows.toDF(index, "factors"), index, n_nodes, settings)
         # Movies are reunited against the users' stand-ins, and users then against whole movies.

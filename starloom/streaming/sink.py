@@ -1,6 +1,6 @@
 """Applying each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.sources.folders import child
 from starloom.sources.store import Change
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_SETTINGS = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State lives on disk. Every batch commits every partition of it, so one machine gets one per core."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Queries started in this block keep these settings, except those that the session has set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -51,5 +58,5 @@ def start_updates(
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=child(folder, "_progress"))

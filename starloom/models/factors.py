@@ -1,49 +1,22 @@
-"""Matrix factorization: a rating is the dot product of a user's and a movie's taste vectors.
+"""The factor model: a rating is the dot product of a user's and a movie's taste vectors.
 
-The vectors come from MLlib's alternating least squares. Two things are added around it. Ids of any
-size are mapped to the 32-bit indexes that it needs. And since it gathers all ratings of an id in one
-task, an id with more ratings than a block should hold trains as several stand-ins, each with a hashed
-part of them. Its one vector is then solved exactly from all its ratings by a distributed sum.
+This module applies and stores such a model; :mod:`starloom.models.factorization` fits and tunes it.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-from itertools import accumulate, product
-from statistics import fmean
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numeric import mapped, rmse, total
 from starloom.functions.records import stacked
 from starloom.functions.vectors import dot, to_lists, to_matrix
-from starloom.models.tuning import N_FOLDS
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.matrix import id_indexes, with_indexes
-from starloom.session import concurrently, on_all_cores
-from starloom.sources.scratch import checkpoint, stage
 from starloom.sources.store import TableStore, changing
-from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES, small_table
-
-# The candidates of the parameter search, and the iterations that each trial fit gets.
-FACTOR_COUNTS = (10, 20)
-FACTOR_PENALTIES = (0.01, 0.1)
-TUNING_ITERATIONS = 5
-
-# Blocks are not cut below the first size to fill a few cores, and never left above the second.
-_SMALL_BLOCK_RATINGS = 200_000
-_LARGE_BLOCK_RATINGS = 10_000_000
-_FEW_BLOCKS = 8
-_MOST_TRIALS_AT_ONCE = 8
-
-# The solver takes a checkpoint after at most this many iterations.
-_LONGEST_LINEAGE = 10
+from starloom.sources.tables import PAIR, SIDES
 
 
 @dataclass(frozen=True)
@@ -56,10 +29,8 @@ class FactorSettings:
     seed: int = 1
 
 
-DEFAULT_SETTINGS = FactorSettings()
-
-
-def _vector_lookup(rows: DataFrame, key: str, n_rows: int, settings: FactorSettings) -> Lookup:
+def vector_lookup(rows: DataFrame, key: str, n_rows: int, settings: FactorSettings) -> Lookup:
+    """A table of at most ``n_rows`` vectors ``factors`` as a lookup, whose size follows without reading it."""
     return Lookup(rows, (key,), n_rows, {"factors": n_rows * (16 + 4 * settings.n_factors)})
 
 
@@ -90,7 +61,8 @@ def solve_vectors(rows: DataFrame, key: str, settings: FactorSettings) -> DataFr
     return equations.mapInArrow(solve, f"{key} {key_type}, n_ratings long, factors array<float>")
 
 
-def _with_prediction(pairs: DataFrame, vectors: Mapping[str, Lookup], n_factors: int, name: str) -> DataFrame:
+def with_dot_product(pairs: DataFrame, vectors: Mapping[str, Lookup], n_factors: int, name: str) -> DataFrame:
+    """Add the product of the user's and the movie's vector as ``name``; null if either is missing."""
     both = attach(pairs, *(table.select(**{f"_{side}_factors": "factors"}) for side, table in vectors.items()))
     return both.select(*pairs.columns, dot("_user_factors", "_movie_factors", n_factors).alias(name))
 
@@ -102,14 +74,9 @@ class FactorModel:
     settings: FactorSettings
     vectors: Mapping[str, Lookup]
 
-    @classmethod
-    def fit(cls, ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> Self:
-        """Factorize column ``rating``, which may also hold the residuals of another model."""
-        return RatingMatrix.of(ratings).fit(settings)
-
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unclipped dot product, which is null if the user or the movie was not fitted."""
-        return _with_prediction(pairs, self.vectors, self.settings.n_factors, name)
+        return with_dot_product(pairs, self.vectors, self.settings.n_factors, name)
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Vectors for the users that the model lacks, from their ratings of fitted movies."""
@@ -133,7 +100,7 @@ class FactorModel:
         saved = store.note("factor_model")
         settings = FactorSettings(**saved["settings"])
         vectors = {
-            side: _vector_lookup(store.read(f"{side}_vectors"), SIDES[side], n_rows, settings)
+            side: vector_lookup(store.read(f"{side}_vectors"), SIDES[side], n_rows, settings)
             for side, n_rows in saved["sizes"].items()
         }
         return cls(settings, vectors)
@@ -142,151 +109,3 @@ class FactorModel:
 def vector_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tables of ids, counts and vectors as one: ``side, id, n_ratings, factors``."""
     return stacked({side: rows.toDF("id", "n_ratings", "factors") for side, rows in tables.items()}, "side")
-
-
-def _stand_in(side: str, stand_ins: Mapping[str, Mapping[int, int]], n_ids: int) -> Column:
-    """The stand-in under which a row trains, numbered from ``n_ids`` on; null if its id has none.
-
-    The other id chooses, so the order of the rows does not matter. Only if that id has stand-ins too
-    can the pair alone overfill a block, and then its rows are dealt out one by one.
-    """
-    index, other_index = F.col(f"{side}_index"), F.col(f"{OTHER_SIDE[side]}_index")
-    counts = stand_ins[side]
-    firsts = dict(zip(counts, accumulate(counts.values(), initial=n_ids)))
-    serial = F.when(other_index.isin(list(stand_ins[OTHER_SIDE[side]])), F.col("serial"))
-    choice = F.pmod(F.xxhash64(other_index, serial), mapped(index, counts, "int"))
-    return (mapped(index, firsts, "long") + choice).cast("int")
-
-
-def _node(side: str) -> Column:
-    """The number under which the solver sees a row's user or movie."""
-    return F.coalesce(f"{side}_stand_in", f"{side}_index")
-
-
-@dataclass(frozen=True)
-class RatingMatrix:
-    """Ratings that are indexed and staged once, for any number of fits.
-
-    ``stand_ins`` gives, per side, the number of stand-ins of each index that needs them. No side has
-    more such indexes than there are blocks.
-    """
-
-    triples: DataFrame
-    ids: Mapping[str, Lookup]
-    n_ratings: int
-    n_blocks: int
-    stand_ins: Mapping[str, Mapping[int, int]]
-
-    @classmethod
-    def of(cls, ratings: DataFrame, n_blocks: int | None = None) -> Self:
-        """Index the ratings. The default number of blocks depends on them alone, so fits are repeatable."""
-        ratings = ratings.select(*PAIR, "rating")
-        ids = id_indexes(ratings)
-        (n_ratings,) = ids["movie"].rows.agg(total("n_ratings")).first()
-        if n_blocks is None:
-            few = min(_FEW_BLOCKS, math.ceil(n_ratings / _SMALL_BLOCK_RATINGS))
-            n_blocks = max(1, few, math.ceil(n_ratings / _LARGE_BLOCK_RATINGS))
-        needed = F.ceil(F.col("n_ratings") / max(1, math.ceil(n_ratings / n_blocks)))
-        stand_ins = {
-            side: dict(sorted(table.rows.where(needed > 1).select(f"{side}_index", needed).collect()))
-            for side, table in ids.items()
-        }
-        indexed = with_indexes(on_all_cores(ratings), ids).withColumn("serial", F.monotonically_increasing_id())
-        chosen = {f"{side}_stand_in": _stand_in(side, stand_ins, table.n_rows) for side, table in ids.items()}
-        triples = stage(indexed.withColumns(chosen).drop(*PAIR, "serial"))
-        return cls(triples, ids, n_ratings, n_blocks, stand_ins)
-
-    def _alternate(self, triples: DataFrame, settings: FactorSettings) -> dict[str, DataFrame]:
-        """Per side, the solver's vectors by node."""
-        if triples.isEmpty():
-            return dict.fromkeys(SIDES, small_table(triples.sparkSession, [], "id int, features array<float>"))
-        solver = ALS(
-            rank=settings.n_factors,
-            regParam=settings.penalty,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-            itemCol="movie",
-            # A checkpoint in the last iteration frees the shuffle files of the earlier ones at once.
-            checkpointInterval=max(1, min(settings.iterations - 1, _LONGEST_LINEAGE)),
-        )
-        model = solver.fit(triples.select(*(_node(side).alias(side) for side in SIDES), "rating"))
-        return {"user": model.userFactors, "movie": model.itemFactors}
-
-    def _fit_vectors(self, triples: DataFrame, settings: FactorSettings) -> dict[str, Lookup]:
-        """Per side, ``factors`` by index."""
-        vectors = {}
-        for side, rows in self._alternate(triples, settings).items():
-            index, n_nodes = f"{side}_index", self.ids[side].n_rows + sum(self.stand_ins[side].values())
-            vectors[side] = _vector_lookup(rows.toDF(index, "factors"), index, n_nodes, settings)
-        # Movies are reunited against the users' stand-ins, and users then against whole movies.
-        against_stand_ins = triples.withColumn("user_index", _node("user"))
-        vectors["movie"] = self._reunite("movie", against_stand_ins, vectors["movie"], vectors["user"], settings)
-        vectors["user"] = self._reunite("user", triples, vectors["user"], vectors["movie"], settings)
-        return vectors
-
-    def _reunite(self, side: str, triples: DataFrame, own: Lookup, other: Lookup, settings: FactorSettings) -> Lookup:
-        """Replace the vectors of a side's stand-ins by one exact vector per id."""
-        if not self.stand_ins[side]:
-            return own
-        index = f"{side}_index"
-        rows = attach(triples.where(F.col(index).isin(list(self.stand_ins[side]))), other, how="inner")
-        whole = checkpoint(solve_vectors(rows, index, settings).drop("n_ratings"))
-        return replace(own, rows=own.rows.where(F.col(index) < self.ids[side].n_rows).unionByName(whole))
-
-    def fit(self, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-        """Factorize all ratings."""
-        by_index = self._fit_vectors(self.triples, settings)
-
-        def by_id(side: str) -> Lookup:
-            ids, key = self.ids[side], SIDES[side]
-            rows = ids.rows.join(by_index[side].rows, f"{side}_index").select(key, "n_ratings", "factors")
-            return _vector_lookup(checkpoint(rows), key, ids.n_rows, settings)
-
-        tables = concurrently(self.triples.sparkSession, [partial(by_id, side) for side in SIDES])
-        return FactorModel(settings, dict(zip(SIDES, tables)))
-
-    def cross_validate(
-        self,
-        factor_counts: Sequence[int] = FACTOR_COUNTS,
-        penalties: Sequence[float] = FACTOR_PENALTIES,
-        n_folds: int = N_FOLDS,
-        seed: int = 1,
-    ) -> DataFrame:
-        """Per ``n_factors`` and ``penalty``: ``n_ratings``, ``n_scored``, ``cv_rmse`` and ``is_best``.
-
-        ``cv_rmse`` is the mean error of the folds, each predicted by a short fit on the others; rows
-        whose user or movie that fit lacks are not scored. Ties go to fewer factors, then less penalty.
-        """
-        spark = self.triples.sparkSession
-        own_fold = F.pmod(F.xxhash64(F.lit(seed), *map(_node, SIDES)), F.lit(n_folds))
-        candidates = sorted(product(factor_counts, penalties))
-
-        def trial(candidate: tuple[int, float], fold: int) -> tuple[int, float | None]:
-            settings = FactorSettings(*candidate, TUNING_ITERATIONS, seed)
-            vectors = self._fit_vectors(self.triples.where(own_fold != fold), settings)
-            scored = _with_prediction(self.triples.where(own_fold == fold), vectors, settings.n_factors, "prediction")
-            return scored.agg(F.count("prediction"), rmse(F.col("prediction"), F.isnotnull("prediction"))).first()
-
-        trials = [partial(trial, candidate, fold) for candidate in candidates for fold in range(n_folds)]
-        # Every fit caches its own copy of the ratings, so only as many run as it takes to fill the cores.
-        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / self.n_blocks)
-        results = concurrently(spark, trials, min(at_once, _MOST_TRIALS_AT_ONCE))
-        n_scored, errors = {}, {}
-        for number, candidate in enumerate(candidates):
-            folds = results[number * n_folds : (number + 1) * n_folds]
-            n_scored[candidate] = sum(n for n, _ in folds)
-            errors[candidate] = fmean(error for n, error in folds if n) if n_scored[candidate] else None
-        best = min(candidates, key=lambda candidate: errors[candidate] or 0.0)
-        return small_table(
-            spark,
-            [(*each, self.n_ratings, n_scored[each], errors[each], each == best) for each in candidates],
-            "n_factors int, penalty double, n_ratings long, n_scored long, cv_rmse double, is_best boolean",
-        )
-
-
-def best_settings(search: DataFrame) -> FactorSettings:
-    """The winner of :meth:`RatingMatrix.cross_validate`, with the full number of iterations."""
-    best = search.where("is_best").first()
-    return FactorSettings(best.n_factors, best.penalty)

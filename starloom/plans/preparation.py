@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates, text
-from starloom.operators import core, features, matrix
+from starloom.operators import features, matrix, peeling
 from starloom.operators.checks import assumption_report
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.sampling import first_rows
@@ -134,4 +134,4 @@ def rating_triples(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and movies that still have more than two ratings once all who do not are gone."""
-    return core.dense_core(usable_ratings(spark, data_dir))
+    return peeling.dense_core(usable_ratings(spark, data_dir))

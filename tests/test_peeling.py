@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from starloom.operators import core
+from starloom.operators.peeling import dense_core
 from starloom.plans import preparation
 from tests.helpers import assert_same_rows, ratings_of, usable_frame
 
@@ -46,4 +46,4 @@ def test_core_of_whole_tables(spark, request, tables):
     ],
 )
 def test_core_of_shapes(spark, no_broadcasts, pairs):
-    assert_same_rows(core.dense_core(ratings_of(spark, pairs)), _brute_force(pairs))
+    assert_same_rows(dense_core(ratings_of(spark, pairs)), _brute_force(pairs))

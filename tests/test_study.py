@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 
 from starloom import study
-from starloom.models.factors import FactorModel, RatingMatrix
+from starloom.models.factorization import RatingMatrix
+from starloom.models.factors import FactorModel
 from starloom.plans import exploration, exploration_sql, holdouts_sql, studies, studies_sql
 from starloom.sources.store import TableStore
 from tests.helpers import assert_same_rows, run_sql, write_tables

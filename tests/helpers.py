@@ -1,16 +1,16 @@
 """Building small inputs and comparing results."""
 
-import datetime
 import io
-import math
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -64,40 +64,33 @@ def usable_frame(data_dir: str, table: str = "ratings") -> pd.DataFrame:
     return rows.drop_duplicates("event_id") if "event_id" in rows else rows
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, datetime.datetime) and value.tzinfo:
-        return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    return value
-
-
-def _sort_key(row: tuple) -> list:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-    inexact = [f"{value + 1e-7 / 3:.5f}" if isinstance(value, float) else str(value is None) for value in row]
-    return [repr(exact), inexact]
-
-
-def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """Rows as tuples, in an order that depends on their values alone."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, pa.Table):
-        table = zip(*(column.to_pylist() for column in table.columns))
-    return sorted((tuple(map(_plain, row)) for row in table), key=_sort_key)
-
-
-def _agree(left: object, right: object, tolerance: float) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
-    return left == right
+def _sorted_table(rows: DataFrame | pa.Table | Iterable[tuple]) -> pa.Table:
+    """The rows in an order that depends on their values alone, and not on floating-point noise in them."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    elif not isinstance(rows, pa.Table):
+        rows = pa.table({f"column {index}": values for index, values in enumerate(zip(*rows, strict=True))})
+    if not rows.num_rows:
+        return rows
+    exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
+    inexact = [pc.round(pc.add(column, 1e-7 / 3), 5) for column in rows.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(index): column for index, column in enumerate(exact + inexact)})
+    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows equally often, in any order and up to floating-point noise."""
-    actual, expected = rows_of(actual), rows_of(expected)
+    actual, expected = _sorted_table(actual), _sorted_table(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected):
-        assert all(_agree(*values, tolerance) for values in zip(got, wanted, strict=True)), f"{got} != {wanted}"
+    if not len(actual):
+        return
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+        assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        agree = got == wanted
+        if got.dtype.kind == wanted.dtype.kind == "f":
+            agree |= (abs(got - wanted) <= tolerance * np.maximum(abs(wanted), 1)) | (np.isnan(got) & np.isnan(wanted))
+        assert agree.all(), f"{name} has {got[~agree][:5]} instead of {wanted[~agree][:5]}"
 
 
 def failing_once(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.functions.dates import nearest_week
 from starloom.functions.numeric import total
 from starloom.functions.records import one_row_each, stacked
 from starloom.operators.features import group_sizes
-from starloom.operators.lookup import Lookup, attach, frequent_values
+from starloom.operators.lookup import Lookup, attach
 from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import SIDES, small_table
 
@@ -83,9 +83,9 @@ def activity_percentiles(ratings: DataFrame, percentiles: Sequence[int] = ACTIVI
 def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFrame:
     """The movies that hold more than ``share`` of the ratings, with ``n_ratings`` and ``n_total``.
 
-    A sketch names a short list that is sure to contain them. A second pass counts that list alone.
+    A fixed-size sketch names a short list that is sure to contain them. A second pass counts that list alone.
     """
-    (candidates,) = frequent_values(ratings, [F.col("movie_id")], share / 2)
+    (candidates,) = ratings.freqItems(["movie_id"], share / 2).first()
     rows = small_table(ratings.sparkSession, zip(candidates), "movie_id long")
     short_list = Lookup(rows, ("movie_id",), len(candidates)).select(listed_id="movie_id")
     # The movies that are not listed form the null group, which only adds to the total.

@@ -4,7 +4,6 @@ A lookup table is measured first. If it is small it is broadcast. Otherwise the
 in which each frequent key is spread over many tasks.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -12,15 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from starloom.operators.salting import SALT, Salting
 from starloom.sources.scratch import checkpoint, stage
 
 # Measured tables are broadcast up to Spark's own threshold where a session sets it, else up to this size.
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Keys that hold more than this share of the rows are spread, so there are at most 1,000 of them.
-HOT_SHARE = 0.001
-
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
 
@@ -114,15 +111,6 @@ class Lookup:
         return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
 
-def frequent_values(rows: DataFrame, columns: list[Column], share: float) -> list[list]:
-    """Per column, at most ``1 / share`` values, among them all that exceed this share of the rows.
-
-    It takes one pass with a fixed-size sketch per task, and shuffles no rows.
-    """
-    named = rows.select(*(column.alias(f"value_{index}") for index, column in enumerate(columns)))
-    return [list(values) for values in named.freqItems(named.columns, share).first()]
-
-
 def _join(facts: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return facts.join(table, list(keys), how)
@@ -131,42 +119,8 @@ def _join(facts: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str, n
     return facts.join(table.withColumnsRenamed(other), equal, how).drop(*other.values())
 
 
-@dataclass(frozen=True)
-class _Salting:
-    """A further join column ``_salt``: facts with a hot key take one of many values, its lookup row all.
-
-    The salt is the partition that a row comes from. That separates even exact copies, and unlike a
-    random number it is the same when a lost task runs again.
-    """
-
-    is_hot: Column
-    n_salts: int
-
-    @classmethod
-    def for_keys(cls, facts: DataFrame, all_keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Self]:
-        """The salting of each join key, from one pass over the facts."""
-        if not all_keys:
-            return {}
-        n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        types = dict(facts.dtypes)
-        # The casts make both sides hash a key alike, even if they store it in different types.
-        typed_keys = (", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys) for keys in all_keys)
-        key_hashes = [f"xxhash64({keys})" for keys in typed_keys]
-        frequent = frequent_values(facts, [F.expr(key_hash) for key_hash in key_hashes], HOT_SHARE)
-        saltings = {}
-        for keys, key_hash, hot_hashes in zip(all_keys, key_hashes, frequent):
-            listed = ", ".join(f"{value}L" for value in sorted(hot_hashes)) or "NULL"
-            saltings[keys] = cls(F.expr(f"{key_hash} IN ({listed})"), n_salts)
-        return saltings
-
-    def scatter(self, facts: DataFrame) -> DataFrame:
-        own_salt = F.pmod(F.spark_partition_id(), F.lit(self.n_salts))
-        return facts.withColumn("_salt", F.when(self.is_hot, own_salt).otherwise(0))
-
-    def join(self, scattered: DataFrame, lookup: Lookup, how: str, null_safe: bool = False) -> DataFrame:
-        last_salt = F.when(self.is_hot, self.n_salts - 1).otherwise(0)
-        copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return _join(scattered, copies, (*lookup.keys, "_salt"), how, null_safe).drop("_salt")
+def _salted_join(scattered: DataFrame, lookup: Lookup, salting: Salting, how: str, null_safe: bool) -> DataFrame:
+    return _join(scattered, salting.replicate(lookup.rows), (*lookup.keys, SALT), how, null_safe).drop(SALT)
 
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -176,14 +130,14 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: boo
     match each other. If any lookup is too large to broadcast, ``facts`` is read once more to find
     its frequent keys.
     """
-    saltings = _Salting.for_keys(facts, sorted({lookup.keys for lookup in lookups if not lookup.is_small}))
+    saltings = Salting.for_keys(facts, sorted({lookup.keys for lookup in lookups if not lookup.is_small}))
     joined = facts
     for lookup in lookups:
         if lookup.is_small:
             joined = _join(joined, F.broadcast(lookup.rows), lookup.keys, how, null_safe)
         else:
             salting = saltings[lookup.keys]
-            joined = salting.join(salting.scatter(joined), lookup, how, null_safe)
+            joined = _salted_join(salting.scatter(joined), lookup, salting, how, null_safe)
     own = facts.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -197,7 +151,7 @@ class Facts:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = stage(rows)
-        self._arranged: dict[tuple[str, ...], tuple[_Salting, DataFrame]] = {}
+        self._arranged: dict[tuple[str, ...], tuple[Salting, DataFrame]] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -210,17 +164,17 @@ class Facts:
         """The inner join of the rows and ``lookup``."""
         if lookup.is_small:
             # A copy that is sorted by another key lets the sums per that key finish before their shuffle.
-            copies = (copy.drop("_salt") for _, copy in self._arranged.values())
+            copies = (copy.drop(SALT) for _, copy in self._arranged.values())
             return attach(next(copies, self.rows), lookup, how="inner")
         if lookup.keys not in self._arranged:
             self._arranged[lookup.keys] = self._arrange(lookup.keys)
         salting, copy = self._arranged[lookup.keys]
-        return salting.join(copy, lookup, "inner")
+        return _salted_join(copy, lookup, salting, "inner", null_safe=False)
 
-    def _arrange(self, keys: tuple[str, ...]) -> tuple[_Salting, DataFrame]:
-        salting = _Salting.for_keys(self.rows, [keys])[keys]
-        columns = (*keys, "_salt")
-        copy = salting.scatter(self.rows).repartition(salting.n_salts, *columns).sortWithinPartitions(*columns)
+    def _arrange(self, keys: tuple[str, ...]) -> tuple[Salting, DataFrame]:
+        salting = Salting.for_keys(self.rows, [keys])[keys]
+        columns = (*keys, SALT)
+        copy = salting.scatter(self.rows).repartition(salting.n_partitions, *columns).sortWithinPartitions(*columns)
         # The planner sees how a cached table is partitioned only once it has been filled.
         copy.persist().count()
         return salting, copy

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import BROADCAST_LIMIT_SETTING, Facts, Lookup, attach
+from starloom.operators.salting import Salting
 from starloom.sources.tables import small_table
 from tests.helpers import assert_same_rows, failing_once, plan_of, setting
 
@@ -34,7 +35,10 @@ def test_null_keys_match_only_when_asked_to(facts, table, no_broadcasts):
     assert joined.where("name = 'name None'").count() == N_FACTS // 3
 
 
-def test_hot_keys_are_spread_over_tasks(spark, facts, table, no_broadcasts):
+@pytest.mark.parametrize("from_one_partition", [False, True])
+def test_hot_keys_are_spread_over_tasks(spark, facts, table, no_broadcasts, from_one_partition):
+    if from_one_partition:
+        facts = facts.withColumn("serial", F.monotonically_increasing_id()).repartition(1)
     with (
         setting(spark, "spark.sql.shuffle.partitions", "64"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
@@ -43,6 +47,16 @@ def test_hot_keys_are_spread_over_tasks(spark, facts, table, no_broadcasts):
         assert tasks.toArrow().to_pandas().task.value_counts().max() < N_FACTS / 6
 
 
+def test_salts_follow_the_load_and_the_lookup_grows_little(spark):
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 2000 = 1 THEN 1 ELSE id END").alias("key")
+    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        (salting,) = Salting.for_keys(spark.range(600_000).select(key), [("key",)]).values()
+    copies = salting.replicate(spark.range(600_000).toDF("key")).toArrow().to_pandas().key.value_counts()
+    average_partition = 600_000 / 5000
+    assert 200_000 / copies[0] <= average_partition / 4 and 200 / copies[1] <= average_partition / 4
+    assert copies.sum() < 1.25 * 600_000
+
+
 def test_a_salted_join_survives_failing_tasks(facts, table, no_broadcasts):
     assert_same_rows(attach(failing_once(facts), Lookup.stored(table, "key")), facts.join(table, "key", "left"))
 

@@ -14,8 +14,13 @@ from tests.helpers import setting, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in which, as on a cluster, a failed task is tried again."""
-    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """A local session in which, as on a cluster, failed tasks and stages are tried again."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "30",
+    }
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

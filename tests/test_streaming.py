@@ -9,6 +9,7 @@ from starloom.plans import streams, streams_sql
 from starloom.sources.store import Change, TableStore
 from starloom.sources.tables import SCHEMAS, read_table
 from starloom.streaming import feeds
+from starloom.streaming.replay import replay
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -53,6 +54,15 @@ def test_every_streamed_line_is_either_appended_or_quarantined(spark, awkward, t
     assert_same_rows(both, read_table(spark, awkward, "rating_lines").select("line_id"))
 
 
+def test_one_machine_keeps_one_state_partition_per_core_and_the_session_its_settings(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    replay(read_table(session, awkward, "rating_feed"), tmp_path, feeds.start_weekly_means, n_deliveries=1)
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == before
+
+
 def test_a_running_stream_ignores_a_feed_that_is_delivered_again(spark, awkward, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "tables"
     inbox.mkdir()

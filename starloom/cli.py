@@ -64,10 +64,12 @@ def _show(options: argparse.Namespace) -> None:
     store = TableStore(build_session(options.master), options.folder)
     if not store.version:
         raise SystemExit(f"{options.folder} holds no stored tables")
-    if options.table:
+    if not options.table:
+        _print_sizes(store)
+    elif options.table in store.names:
         store.read(options.table).show(options.rows)
     else:
-        _print_sizes(store)
+        raise SystemExit(f"{options.folder} holds no table {options.table}, only {', '.join(store.names)}")
 
 
 def _parser() -> argparse.ArgumentParser:

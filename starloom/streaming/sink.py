@@ -36,6 +36,13 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def _claim(change: Change) -> None:
+    """Tie the tables to the running query. Another one numbers its batches afresh, and they would be skipped."""
+    query_id = change.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if change.notes.setdefault("query_id", query_id) != query_id:
+        raise RuntimeError("these tables were filled by a stream whose progress is lost; start in a new folder")
+
+
 def start_updates(
     stream: DataFrame, folder: str, update: Callable[[DataFrame, Change], object], every: str | None = None
 ) -> StreamingQuery:
@@ -48,6 +55,7 @@ def start_updates(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         change = Change(batch.sparkSession, folder)
+        _claim(change)
         if batch_id <= change.notes.get("batch_id", -1):
             # The batch must still run, so that stateful operators before the sink commit their state.
             batch.write.format("noop").mode("append").save()

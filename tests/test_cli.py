@@ -27,6 +27,8 @@ def test_loaded_archives_can_be_shown(spark, tmp_path, capsys):
     main(["load", "archives", str(uploads), output])
     main(["show", output, "rated_movies"])
     assert "Invented (1990)" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no table films, only .*movies"):
+        main(["show", output, "films"])
 
 
 def test_showing_a_folder_without_tables_fails_plainly(spark, tmp_path):

@@ -46,6 +46,10 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._entry(name), target):
             raise FileExistsError(f"cannot move {name} to {child(self.path, new_name)}")
 
+    def delete(self, name: str) -> None:
+        """Remove an entry and everything below it."""
+        self._files.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -3,16 +3,22 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.folders import child
+from starloom.sources.folders import Folder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 
+# The names that ``stage`` has made up within the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of ``spark.checkpoint.dir``.
@@ -51,8 +57,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for log-sized tables that are read often or by column."""
+    """Like :func:`checkpoint`, but as Parquet: for log-sized tables that are read often or by column.
+
+    The table lasts until the enclosing :func:`temporary_tables` block ends.
+    """
     spark = rows.sparkSession
-    path = output_folder(spark, "stage")
+    name = unique_name("stage")
+    _temporary.get([]).append(name)
+    path = child(shared_folder(spark), name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables staged within the block when it ends. Write or checkpoint what must outlast it."""
+    names: list[str] = []
+    outer = _temporary.set(names)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for name in names:
+            Folder(spark, shared_folder(spark)).delete(name)

@@ -89,9 +89,9 @@ def _candidates(docs: DataFrame, kinds: Sequence[Kind], scope_end: str) -> DataF
     """The ``row`` key, ``scope``, ``kind`` number, ``start`` and ``end`` of every candidate."""
     matches = F.concat(*(_matches(number, kind.pattern, kind.accept, kind.hints) for number, kind in enumerate(kinds)))
     suspects = keyed_texts(docs).withColumn("matches", once(matches)).where(F.size("matches") > 0)
-    marks = suspects.select(F.struct(*ROW_KEY).alias("row"), F.inline(F.concat("matches", _matches(_NO_KIND, scope_end))))
     placed = (
-        marks.distinct()
+        suspects.select(F.struct(*ROW_KEY).alias("row"), F.inline(F.concat("matches", _matches(_NO_KIND, scope_end))))
+        .distinct()
         .repartition("row")
         .withColumn("end", F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("ordinal")))
         .where("accepted")
@@ -117,7 +117,7 @@ def _with_partners(candidates: DataFrame, reach: int) -> DataFrame:
     offered = in_cells(0).withColumn("is_secret", F.col("role") == SECRET)
     near = seeking.join(offered.select(*place, F.struct("start", "end").alias("other")).hint("merge"), place, "left")
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"), F.lit(0))
-    nearest = F.min(F.when(gap <= reach, F.struct(gap, "other.start")))
+    nearest = F.min(F.when(F.isnotnull("other") & (gap <= reach), F.struct(gap, "other.start")))
     return near.groupBy(*candidates.columns).agg(nearest["start"].alias("partner"))
 
 

@@ -1,34 +1,24 @@
-"""Fitting and tuning the factor model.
+"""Fitting and tuning the factor model."""
 
-The vectors come from MLlib's alternating least squares. Two things are added around it. Ids of any
-size are mapped to the 32-bit indexes that it needs. And since it gathers all ratings of an id in one
-task, an id with more ratings than a block should hold trains as several stand-ins, each with a hashed
-part of them. Its one vector is then solved exactly from all its ratings by a distributed sum.
-"""
-
-import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, product
+from itertools import product
 from statistics import fmean
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numeric import mapped, rmse, total
-from starloom.models.factors import FactorModel, FactorSettings, solve_vectors, vector_lookup, with_dot_product
+from starloom.functions.numeric import total
+from starloom.models.alternating import RatingBlocks, Trial
+from starloom.models.factors import FactorModel, FactorSettings, vector_lookup
 from starloom.models.tuning import N_FOLDS
-from starloom.operators.lookup import Lookup, attach
-from starloom.operators.matrix import id_indexes, with_indexes
+from starloom.operators.lookup import Lookup
 from starloom.session import concurrently, on_all_cores
-from starloom.sources.scratch import checkpoint, stage
-from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES, small_table
-
-_log = logging.getLogger(__name__)
+from starloom.sources.scratch import checkpoint, stage, temporary_tables
+from starloom.sources.tables import PAIR, SIDES, small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
@@ -37,133 +27,62 @@ FACTOR_COUNTS = (10, 20)
 FACTOR_PENALTIES = (0.01, 0.1)
 TUNING_ITERATIONS = 5
 
-# Blocks are not cut below the first size to fill a few cores, and never left above the second.
-_SMALL_BLOCK_RATINGS = 200_000
-_LARGE_BLOCK_RATINGS = 10_000_000
-_FEW_BLOCKS = 8
-_MOST_TRIALS_AT_ONCE = 8
-
-# The solver takes a checkpoint after at most this many iterations.
-_LONGEST_LINEAGE = 10
+# Blocks are not cut below the first size to fill the cores, and never left above the second. Fits
+# share their passes up to this many factors in all, so a block meets at most some 300 MB of vectors.
+_SMALL_BLOCK_CELLS = 10_000
+_LARGE_BLOCK_CELLS = 200_000
+_FACTORS_PER_PASS = 400
 
 
-def _stand_in(side: str, stand_ins: Mapping[str, Mapping[int, int]], n_ids: int) -> Column:
-    """The stand-in under which a row trains, numbered from ``n_ids`` on; null if its id has none.
+def folded_cells(ratings: DataFrame, n_folds: int, seed: int) -> DataFrame:
+    """Each distinct user, movie and rating with the ``weight`` of its copies in each ``fold``.
 
-    The other id chooses, so the order of the rows does not matter. Only if that id has stand-ins too
-    can the pair alone overfill a block, and then its rows are dealt out one by one.
+    The copies are dealt over the folds from a hashed start, so even a row that fills much of the log
+    leaves the folds equally large, and nothing depends on the order of the rows.
     """
-    index, other_index = F.col(f"{side}_index"), F.col(f"{OTHER_SIDE[side]}_index")
-    counts = stand_ins[side]
-    firsts = dict(zip(counts, accumulate(counts.values(), initial=n_ids)))
-    serial = F.when(other_index.isin(list(stand_ins[OTHER_SIDE[side]])), F.col("serial"))
-    choice = F.pmod(F.xxhash64(other_index, serial), mapped(index, counts, "int"))
-    return (mapped(index, firsts, "long") + choice).cast("int")
-
-
-def _node(side: str) -> Column:
-    """The number under which the solver sees a row's user or movie."""
-    return F.coalesce(f"{side}_stand_in", f"{side}_index")
+    counted = ratings.groupBy(*PAIR, "rating").agg(F.count("*").alias("copies"))
+    dealt = counted.withColumn("step", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(n_folds)) - 1)))
+    fold = (F.pmod(F.xxhash64(F.lit(seed), *PAIR, "rating"), F.lit(n_folds)) + F.col("step")) % n_folds
+    weight = F.expr(f"(copies - step - 1) div {n_folds} + 1")
+    return dealt.select(*PAIR, "rating", fold.cast("short").alias("fold"), weight.alias("weight"))
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Ratings that are indexed and staged once, for any number of fits.
+    """Ratings that are dealt into folds and blocks once, for any number of fits."""
 
-    ``stand_ins`` gives, per side, the number of stand-ins of each index that needs them. No side has
-    more such indexes than there are blocks.
-    """
-
-    triples: DataFrame
-    ids: Mapping[str, Lookup]
+    spark: SparkSession
+    blocks: RatingBlocks
     n_ratings: int
-    n_blocks: int
-    stand_ins: Mapping[str, Mapping[int, int]]
+    n_folds: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, n_blocks: int | None = None) -> Self:
-        """Index the ratings. The default number of blocks depends on them alone, so fits are repeatable."""
-        ratings = ratings.select(*PAIR, "rating")
-        ids = id_indexes(ratings)
-        (n_ratings,) = ids["movie"].rows.agg(total("n_ratings")).first()
-        if n_blocks is None:
-            few = min(_FEW_BLOCKS, math.ceil(n_ratings / _SMALL_BLOCK_RATINGS))
-            n_blocks = max(1, few, math.ceil(n_ratings / _LARGE_BLOCK_RATINGS))
-        needed = F.ceil(F.col("n_ratings") / max(1, math.ceil(n_ratings / n_blocks)))
-        stand_ins = {
-            side: dict(sorted(table.rows.where(needed > 1).select(f"{side}_index", needed).collect()))
-            for side, table in ids.items()
-        }
-        indexed = with_indexes(on_all_cores(ratings), ids).withColumn("serial", F.monotonically_increasing_id())
-        chosen = {f"{side}_stand_in": _stand_in(side, stand_ins, table.n_rows) for side, table in ids.items()}
-        triples = stage(indexed.withColumns(chosen).drop(*PAIR, "serial"))
-        return cls(triples, ids, n_ratings, n_blocks, stand_ins)
-
-    def _alternate(self, triples: DataFrame, settings: FactorSettings) -> dict[str, DataFrame]:
-        """Per side, the solver's vectors by node."""
-        if triples.isEmpty():
-            return dict.fromkeys(SIDES, small_table(triples.sparkSession, [], "id int, features array<float>"))
-        solver = ALS(
-            rank=settings.n_factors,
-            regParam=settings.penalty,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-            itemCol="movie",
-            # A checkpoint in the last iteration frees the shuffle files of the earlier ones at once.
-            checkpointInterval=max(1, min(settings.iterations - 1, _LONGEST_LINEAGE)),
-        )
-        model = solver.fit(triples.select(*(_node(side).alias(side) for side in SIDES), "rating"))
-        return {"user": model.userFactors, "movie": model.itemFactors}
-
-    def _fit_vectors(self, triples: DataFrame, settings: FactorSettings) -> dict[str, Lookup]:
-        """Per side, ``factors`` by index."""
-        vectors = {}
-        for side, rows in self._alternate(triples, settings).items():
-            index, n_nodes = f"{side}_index", self.ids[side].n_rows + sum(self.stand_ins[side].values())
-            vectors[side] = vector_lookup(rows.toDF(index, "factors"), index, n_nodes, settings)
-        # Movies are reunited against the users' stand-ins, and users then against whole movies.
-        against_stand_ins = triples.withColumn("user_index", _node("user"))
-        vectors["movie"] = self._reunite("movie", against_stand_ins, vectors["movie"], vectors["user"], settings)
-        vectors["user"] = self._reunite("user", triples, vectors["user"], vectors["movie"], settings)
-        return vectors
-
-    def _reunite(self, side: str, triples: DataFrame, own: Lookup, other: Lookup, settings: FactorSettings) -> Lookup:
-        """Replace the vectors of a side's stand-ins by one exact vector per id."""
-        if not self.stand_ins[side]:
-            return own
-        index = f"{side}_index"
-        rows = attach(triples.where(F.col(index).isin(list(self.stand_ins[side]))), other, how="inner")
-        whole = checkpoint(solve_vectors(rows, index, settings).drop("n_ratings"))
-        return replace(own, rows=own.rows.where(F.col(index) < self.ids[side].n_rows).unionByName(whole))
+    def of(cls, ratings: DataFrame, n_blocks: int | None = None, n_folds: int = N_FOLDS, seed: int = 1) -> Self:
+        """Deal the ratings. The number of blocks affects speed and memory, never a result."""
+        spark = ratings.sparkSession
+        with temporary_tables(spark):
+            cells = stage(folded_cells(on_all_cores(ratings), n_folds, seed))
+            n_cells, n_ratings = cells.agg(F.count("*"), total("weight")).first()
+            few = min(spark.sparkContext.defaultParallelism, n_cells // _SMALL_BLOCK_CELLS)
+            n_blocks = n_blocks or max(few, n_cells // _LARGE_BLOCK_CELLS + 1)
+            return cls(spark, RatingBlocks.of(cells, n_cells, n_blocks), n_ratings, n_folds)
 
     def fit(self, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
         """Factorize all ratings."""
-        by_index = self._fit_vectors(self.triples, settings)
+        vectors = self.blocks.vectors(Trial(settings.n_factors, settings.penalty), settings.iterations, settings.seed)
 
-        def by_id(side: str) -> Lookup:
-            ids, key = self.ids[side], SIDES[side]
-            rows = ids.rows.join(by_index[side].rows, f"{side}_index").select(key, "n_ratings", "factors")
-            return vector_lookup(checkpoint(rows), key, ids.n_rows, settings)
+        def kept(side: str) -> Lookup:
+            rows = checkpoint(vectors[side])
+            return vector_lookup(rows, SIDES[side], rows.count(), settings)
 
-        tables = concurrently(self.triples.sparkSession, [partial(by_id, side) for side in SIDES])
+        tables = concurrently(self.spark, [partial(kept, side) for side in SIDES])
         return FactorModel(settings, dict(zip(SIDES, tables)))
 
-    def _trial(self, settings: FactorSettings, is_held_out: Column) -> tuple[int, float | None]:
-        """How many held-out rows a fit on the others can predict, and its error on them."""
-        vectors = self._fit_vectors(self.triples.where(~is_held_out), settings)
-        scored = with_dot_product(self.triples.where(is_held_out), vectors, settings.n_factors, "prediction")
-        prediction = F.col("prediction")
-        n_scored, error = scored.agg(F.count(prediction), rmse(prediction, prediction.isNotNull())).first()
-        _log.info("%s has RMSE %s on a fold of %d rows", settings, error, n_scored)
-        return n_scored, error
-
     def cross_validate(
         self,
         factor_counts: Sequence[int] = FACTOR_COUNTS,
         penalties: Sequence[float] = FACTOR_PENALTIES,
-        n_folds: int = N_FOLDS,
+        iterations: int = TUNING_ITERATIONS,
         seed: int = 1,
     ) -> DataFrame:
         """Per ``n_factors`` and ``penalty``: ``n_ratings``, ``n_scored``, ``cv_rmse`` and ``is_best``.
@@ -171,35 +90,29 @@ class RatingMatrix:
         ``cv_rmse`` is the mean error of the folds, each predicted by a short fit on the others; rows
         whose user or movie that fit lacks are not scored. Ties go to fewer factors, then less penalty.
         """
-        spark = self.triples.sparkSession
-        own_fold = F.pmod(F.xxhash64(F.lit(seed), *map(_node, SIDES)), F.lit(n_folds))
-        candidates = sorted(product(factor_counts, penalties))
-        trials = [
-            partial(self._trial, FactorSettings(*candidate, TUNING_ITERATIONS, seed), own_fold == fold)
-            for candidate in candidates
-            for fold in range(n_folds)
-        ]
-        # Every fit caches its own copy of the ratings, so only as many run as it takes to fill the cores.
-        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / self.n_blocks)
-        results = concurrently(spark, trials, min(at_once, _MOST_TRIALS_AT_ONCE))
+        candidates = sorted(set(product(factor_counts, penalties)))
+        trials = [Trial(*candidate, fold) for candidate in candidates for fold in range(self.n_folds)]
+        at_once, scores = max(_FACTORS_PER_PASS // max(factor_counts), 1), {}
+        for first in range(0, len(trials), at_once):
+            scores |= self.blocks.errors(trials[first : first + at_once], iterations, seed)
 
         n_scored, errors = {}, {}
-        for number, candidate in enumerate(candidates):
-            folds = results[number * n_folds : (number + 1) * n_folds]
+        for candidate in candidates:
+            folds = [score for trial, score in scores.items() if (trial.n_factors, trial.penalty) == candidate]
             n_scored[candidate] = sum(n for n, _ in folds)
-            errors[candidate] = fmean(error for n, error in folds if n) if n_scored[candidate] else None
+            errors[candidate] = fmean(math.sqrt(square_sum / n) for n, square_sum in folds) if folds else None
         best = min(candidates, key=lambda candidate: errors[candidate] or 0.0)
         return small_table(
-            spark,
+            self.spark,
             [(*each, self.n_ratings, n_scored[each], errors[each], each == best) for each in candidates],
             "n_factors int, penalty double, n_ratings long, n_scored long, cv_rmse double, is_best boolean",
         )
 
 
-def best_settings(search: DataFrame) -> FactorSettings:
+def best_settings(search: DataFrame, iterations: int = DEFAULT_SETTINGS.iterations) -> FactorSettings:
     """The winner of :meth:`RatingMatrix.cross_validate`, with the full number of iterations."""
     best = search.where("is_best").first()
-    return FactorSettings(best.n_factors, best.penalty)
+    return FactorSettings(best.n_factors, best.penalty, iterations)
 
 
 def factorize(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:

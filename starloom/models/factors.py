@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.records import stacked
 from starloom.functions.vectors import dot, to_lists, to_matrix
+from starloom.models.ridge import solve_equations
 from starloom.operators.lookup import Lookup, attach
 from starloom.sources.store import TableStore, changing
 from starloom.sources.tables import PAIR, SIDES
@@ -53,20 +54,13 @@ def solve_vectors(rows: DataFrame, key: str, settings: FactorSettings) -> DataFr
         for batch in batches:
             gram = np.zeros((batch.num_rows, size, size))
             gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = to_matrix(batch["products"], len(upper[0]))
-            gram += penalty * batch["n_ratings"].to_numpy()[:, None, None] * np.eye(size)
-            vectors = np.linalg.solve(gram, to_matrix(batch["targets"], size)[..., None])[..., 0]
+            vectors = solve_equations(gram, to_matrix(batch["targets"], size), penalty * batch["n_ratings"].to_numpy())
             yield batch.select([key, "n_ratings"]).append_column("factors", to_lists(vectors.astype(np.float32)))
 
     key_type = rows.schema[key].dataType.simpleString()
     return equations.mapInArrow(solve, f"{key} {key_type}, n_ratings long, factors array<float>")
 
 
-def with_dot_product(pairs: DataFrame, vectors: Mapping[str, Lookup], n_factors: int, name: str) -> DataFrame:
-    """Add the product of the user's and the movie's vector as ``name``; null if either is missing."""
-    both = attach(pairs, *(table.select(**{f"_{side}_factors": "factors"}) for side, table in vectors.items()))
-    return both.select(*pairs.columns, dot("_user_factors", "_movie_factors", n_factors).alias(name))
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """A fitted factor model: per side, a table of its ids with ``n_ratings`` and ``factors``."""
@@ -74,14 +68,16 @@ class FactorModel:
     settings: FactorSettings
     vectors: Mapping[str, Lookup]
 
-    def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the unclipped dot product, which is null if the user or the movie was not fitted."""
-        return with_dot_product(pairs, self.vectors, self.settings.n_factors, name)
+    def predict(self, pairs: DataFrame, name: str = "prediction", base: DataFrame | None = None) -> DataFrame:
+        """Add the unclipped dot product, null if the user or the movie was not fitted. ``base`` is as in ``attach``."""
+        tables = (table.select(**{f"_{side}_factors": "factors"}) for side, table in self.vectors.items())
+        product = dot("_user_factors", "_movie_factors", self.settings.n_factors)
+        return attach(pairs, *tables, base=base).select(*pairs.columns, product.alias(name))
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Vectors for the users that the model lacks, from their ratings of fitted movies."""
         newcomers = attach(ratings.select(*PAIR, "rating"), self.vectors["user"].select(), how="left_anti")
-        rows = attach(newcomers, self.vectors["movie"].select("factors"), how="inner")
+        rows = attach(newcomers, self.vectors["movie"].select("factors"), how="inner", base=ratings)
         return solve_vectors(rows, "user_id", self.settings)
 
     def save(self, folder: str) -> None:

@@ -4,6 +4,8 @@ A lookup table is measured first. If it is small it is broadcast. Otherwise the
 in which each frequent key is spread over many tasks.
 """
 
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starloom.operators.salting import SALT, Salting
-from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.scratch import checkpoint, stage, temporary_tables
 
 # Measured tables are broadcast up to Spark's own threshold where a session sets it, else up to this size.
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -123,23 +125,39 @@ def _salted_join(scattered: DataFrame, lookup: Lookup, salting: Salting, how: st
     return _join(scattered, salting.replicate(lookup.rows), (*lookup.keys, SALT), how, null_safe).drop(SALT)
 
 
-def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: bool = False) -> DataFrame:
+def _one_per_key(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """For left joins: large lookups with equal keys joined into one, so that the facts are shuffled once for all."""
+    merged: dict[object, Lookup] = {}
+    for number, lookup in enumerate(lookups):
+        slot = number if lookup.is_small else lookup.keys
+        if other := merged.get(slot):
+            both = other.rows.join(lookup.rows, list(lookup.keys), "full")
+            lookup = Lookup(both, lookup.keys, other.n_rows + lookup.n_rows, other.extra_bytes | lookup.extra_bytes)
+        merged[slot] = lookup
+    return list(merged.values())
+
+
+def attach(
+    facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: bool = False, base: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to each lookup in turn; the columns of ``facts`` stay in front.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
     match each other. If any lookup is too large to broadcast, ``facts`` is read once more to find
-    its frequent keys.
+    its frequent keys. Facts that come out of a join should name their ``base`` table for that.
     """
-    saltings = Salting.for_keys(facts, sorted({lookup.keys for lookup in lookups if not lookup.is_small}))
+    large_keys = sorted({lookup.keys for lookup in lookups if not lookup.is_small})
+    saltings = Salting.for_keys(facts if base is None else base, large_keys)
     joined = facts
-    for lookup in lookups:
+    for lookup in _one_per_key(lookups) if how == "left" and not null_safe else lookups:
         if lookup.is_small:
             joined = _join(joined, F.broadcast(lookup.rows), lookup.keys, how, null_safe)
         else:
             salting = saltings[lookup.keys]
             joined = _salted_join(salting.scatter(joined), lookup, salting, how, null_safe)
-    own = facts.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+    in_order = dict.fromkeys([*facts.columns, *(name for lookup in lookups for name in lookup.rows.columns)])
+    present = set(joined.columns)
+    return joined.select(*(name for name in in_order if name in present))
 
 
 class Facts:
@@ -150,15 +168,18 @@ class Facts:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = stage(rows)
+        self._source = rows
         self._arranged: dict[tuple[str, ...], tuple[Salting, DataFrame]] = {}
 
     def __enter__(self) -> Self:
+        with ExitStack() as cleanup:
+            cleanup.enter_context(temporary_tables(self._source.sparkSession))
+            self.rows = stage(self._source)
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *error: object) -> None:
-        for _, copy in self._arranged.values():
-            copy.unpersist()
+        self._cleanup.close()
 
     def joined_to(self, lookup: Lookup) -> DataFrame:
         """The inner join of the rows and ``lookup``."""
@@ -175,6 +196,7 @@ class Facts:
         salting = Salting.for_keys(self.rows, [keys])[keys]
         columns = (*keys, SALT)
         copy = salting.scatter(self.rows).repartition(salting.n_partitions, *columns).sortWithinPartitions(*columns)
+        self._cleanup.callback(copy.unpersist)
         # The planner sees how a cached table is partitioned only once it has been filled.
         copy.persist().count()
         return salting, copy

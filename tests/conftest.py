@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starloom.operators.lookup import BROADCAST_LIMIT_SETTING
-from starloom.session import build_session
+from starloom.session import build_session, setting
 from tests.awkward import write_awkward_tables
-from tests.helpers import setting, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.folders import Folder
+from starloom.sources.scratch import shared_folder
 from starloom.sources.tables import SCHEMAS, small_table
 
 _ARROW_TYPES = {
@@ -109,15 +110,7 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting within a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+def staged_tables(spark: SparkSession) -> dict[str, int]:
+    """The sizes of the staged tables in the shared folder."""
+    folder = Folder(spark, shared_folder(spark))
+    return {name: folder.size(name) for name in folder.list("") if name.startswith("stage-")}

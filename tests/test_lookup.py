@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookup import BROADCAST_LIMIT_SETTING, Facts, Lookup, attach
 from starloom.operators.salting import Salting
+from starloom.session import setting
 from starloom.sources.tables import small_table
-from tests.helpers import assert_same_rows, failing_once, plan_of, setting
+from tests.helpers import assert_same_rows, failing_once, plan_of
 
 N_FACTS = 24_000
 
@@ -90,3 +91,15 @@ def test_repeated_joins_shuffle_only_the_lookup(spark, facts, table, no_broadcas
         assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
         assert_same_rows(joined, facts.join(table, "key"))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_large_lookups_with_one_key_shuffle_the_facts_once(spark, facts, table, no_broadcasts):
+    other = small_table(spark, [(key, -key) for key in range(1500, 2500)], "key int, negative int")
+    joined = attach(facts, Lookup.stored(table, "key"), Lookup.stored(other, "key"))
+    assert plan_of(joined).count("LeftOuter") == 1
+    assert_same_rows(joined, facts.join(table, "key", "left").join(other, "key", "left"))
+
+
+def test_frequent_keys_are_counted_on_the_base_table_without_running_the_facts(facts, table, no_broadcasts):
+    never_run = facts.where(F.raise_error("this failure is made up for the test").isNull())
+    assert "_salt" in plan_of(attach(never_run, Lookup.stored(table, "key"), base=facts))

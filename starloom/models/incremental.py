@@ -3,6 +3,7 @@
 With n ratings that sum to s, a movie's effect is level - mu * pull, where level = s / (n + penalty)
 and pull = n / (n + penalty). Neither depends on mu. Every user keeps the sums of level and pull over
 their ratings, so a new mu costs nothing, and a batch changes only the movies in it and their raters.
+The stored ratings are sorted by a hash of their movie, so that those raters are found without a full scan.
 """
 
 from dataclasses import asdict
@@ -22,6 +23,9 @@ from starloom.sources.tables import PAIR, distinct_events, small_table
 
 _USER_SUMS = ("n_ratings", "rating_sum", "level_sum", "pull_sum")
 
+# Movies are hashed into this many shelves, which bounds the filter that a batch pushes into the scan.
+_N_SHELVES = 65_536
+
 _MOVIES = KeyedTable.of_sums("movies", "movie_id")
 _USERS = KeyedTable.of_sums("users", "user_id")
 
@@ -46,21 +50,31 @@ def _touched_movies(gains: DataFrame, before: DataFrame, penalty: float) -> Look
     return Lookup.computed(moves, "movie_id")
 
 
+def _shelf() -> Column:
+    return F.pmod(F.hash("movie_id"), F.lit(_N_SHELVES)).alias("shelf")
+
+
+def ratings_around(store: TableStore, movies: DataFrame) -> DataFrame:
+    """The stored ratings on the shelves of the given movies."""
+    shelves = ", ".join(map(str, movies.select(_shelf()).distinct().toArrow()["shelf"].to_pylist()))
+    return store.read("ratings").where(f"shelf IN ({shelves or 'NULL'})")
+
+
 def _absorb(change: Change, batch: DataFrame) -> None:
     """Add a batch that is cheap to read again to the ratings and to the sums of their movies and users."""
     batch = batch.select(*PAIR, "rating")
     is_first = "ratings" not in change.names
     gains = moments(batch, "movie_id").drop("square_sum")
-    before = gains.limit(0) if is_first else _MOVIES.read(change)
+    before = gains.limit(0) if is_first else _MOVIES.read(change, around=batch)
     touched = _touched_movies(gains, before, change.note("penalties")["movie"])
 
     new_rows = attach(batch, touched.select("level", "pull"), how="inner")
     updates = new_rows.select("user_id", F.lit(1).cast("long"), "rating", "level", "pull")
     if not is_first:
-        old_rows = attach(change.read("ratings"), touched.select("level_move", "pull_move"), how="inner")
+        old_rows = attach(ratings_around(change, touched.rows), touched.select("level_move", "pull_move"), how="inner")
         updates = updates.union(old_rows.select("user_id", F.lit(0), F.lit(0.0), "level_move", "pull_move"))
     writes = [
-        partial(change.append, "ratings", batch),
+        partial(change.append, "ratings", batch.select("*", _shelf()), sort_by="shelf"),
         partial(_USERS.upsert, change, updates.toDF("user_id", *_USER_SUMS)),
         partial(_MOVIES.upsert, change, touched.rows.select(gains.columns)),
     ]

@@ -12,7 +12,7 @@ from starloom.functions.records import stacked
 from starloom.operators.features import group_sizes
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.summaries import FEW_RATINGS
-from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.scratch import checkpoint, stage, temporary_tables
 from starloom.sources.tables import OTHER_SIDE, PAIR, SIDES
 
 _log = logging.getLogger(__name__)
@@ -83,7 +83,11 @@ def dense_core(ratings: DataFrame, more_than: int = FEW_RATINGS) -> DataFrame:
     Ids with too few pairs leave in waves until none is left to leave. The pairs are stored once and
     only scanned after that: a wave rewrites just the table of remaining ids and their counts.
     """
-    pairs = stage(ratings.select(*PAIR).distinct())
+    with temporary_tables(ratings.sparkSession):
+        return _peel(stage(ratings.select(*PAIR).distinct()), more_than)
+
+
+def _peel(pairs: DataFrame, more_than: int) -> DataFrame:
     sizes = stacked({side: group_sizes(pairs, key).toDF("id", "n_pairs") for side, key in SIDES.items()}, "side")
     nodes = checkpoint(sizes.withColumn("n_core_pairs", F.col("n_pairs")))
     n_waves = 0

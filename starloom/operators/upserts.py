@@ -6,25 +6,28 @@ from functools import partial
 from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import Lookup, attach
 from starloom.operators.matrix import greatest_per_key
 from starloom.operators.summaries import added_up
 from starloom.session import on_all_cores
+from starloom.sources.scratch import stage, temporary_tables
 from starloom.sources.store import Change, TableStore, changing
 from starloom.sources.tables import PAIR, RATING_COLUMNS, usable
 from starloom.sources.text_files import sort_movie_lines
 
+# A keyed table starts with this many buckets, and doubles them to keep each within this size.
+MIN_BUCKETS = 8
+BUCKET_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of ``keys``, which are never null.
 
     ``combine`` reduces rows to one per key, and must give the same whether applied at once or in
-    steps. A batch is stored beside a large table and merged into it only once enough has gathered,
-    so that on average it costs little more than its own size.
+    steps. The rows lie in buckets by a hash of their key, and a batch rewrites those that it touches.
     """
 
     name: str
@@ -36,21 +39,32 @@ class KeyedTable:
         """A table in which batches add up."""
         return cls(name, (key,), partial(added_up, key=key))
 
+    def _n_buckets(self, store: TableStore) -> int:
+        return store.notes.get(f"buckets of {self.name}", MIN_BUCKETS)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(n_buckets))
+
+    def _touched(self, batch: DataFrame, n_buckets: int) -> set[int]:
+        return {bucket for (bucket,) in batch.select(self._bucket(n_buckets)).distinct().collect()}
+
     def upsert(self, change: Change, batch: DataFrame) -> None:
-        """Merge a batch into the table as part of a change."""
-        change.append(self.name, batch, self.combine)
-
-    def read(self, store: TableStore) -> DataFrame:
-        """The current rows. While the unmerged batches are small, the rows they leave alone are not shuffled."""
-        merged = store.read(self.name, slice(1))
-        if store.n_parts(self.name) == 1:
-            return merged
-        recent = store.read(self.name, slice(1, None))
-        touched = Lookup.of_keys(recent, *self.keys)
-        if not touched.is_small:
-            return self.combine(merged.unionByName(recent))
-        changed = self.combine(attach(merged, touched, how="left_semi").unionByName(recent))
-        return attach(merged, touched, how="left_anti").unionByName(changed)
+        """Merge a batch, which is read once, into the table as part of a change."""
+        if self.name not in change.names:
+            change.replace_buckets(self.name, self.combine(batch), self._bucket(MIN_BUCKETS), replaced=())
+            return
+        n_buckets = self._n_buckets(change)
+        n_wanted = max(n_buckets, 1 << (change.n_bytes(self.name) // BUCKET_BYTES).bit_length())
+        with temporary_tables(change.spark):
+            batch = stage(self.combine(batch))
+            touched = self._touched(batch, n_buckets) if n_wanted == n_buckets else range(n_buckets)
+            merged = self.combine(change.read(self.name, touched).unionByName(batch))
+            change.replace_buckets(self.name, merged, self._bucket(n_wanted), touched)
+        change.notes[f"buckets of {self.name}"] = n_wanted
+
+    def read(self, store: TableStore, around: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the buckets that hold the keys in ``around``."""
+        return store.read(self.name, None if around is None else self._touched(around, self._n_buckets(store)))
 
 
 def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
@@ -113,12 +127,12 @@ class Catalogue:
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply lines ``line_id, line_text``. An id's last line wins; lines without one go to quarantine."""
-        good, bad = sort_movie_lines(lines)
         entry = F.struct("title", "genres")
-        delivered = greatest_per_key(good, ["movie_id"], ["line_id", "title", "genres"])
         old, new = F.col("old"), F.col("new")
         outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
         with changing(self._spark, self._folder) as change:
+            good, bad = sort_movie_lines(lines)
+            delivered = greatest_per_key(good, ["movie_id"], ["line_id", "title", "genres"])
             merged = (
                 change.read(self._TABLE)
                 .select("movie_id", entry.alias("old"))

@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from starloom.functions.text import replace_separator, split_fixed
 from starloom.operators.loading import load_archives, load_new_archives, load_rating_lines
 from starloom.operators.upserts import Catalogue, CurrentRatings, in_batches
-from starloom.sources.archives import lines_of, read_archive_folder, stored_archives, unpack
-from starloom.sources.scratch import output_folder
+from starloom.sources.archives import lines_of, stored_archives, unpack_folder
+from starloom.sources.scratch import output_folder, temporary_folder, temporary_tables
 from starloom.sources.tables import RATING_COLUMNS, read_table
-from starloom.sources.text_files import parse_movie_lines, parse_rating_lines, read_lines, write_lines
+from starloom.sources.text_files import parse_movie_lines, parse_rating_lines, read_lines, stored_lines
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the rating and catalogue files inside the uploaded zip archives."""
-    archives = read_archive_folder(spark, stored_archives(spark, data_dir, output_folder(spark, "uploads")))
-    return lines_of(unpack(archives)).select("archive_id", "member_name", "line_no", "line_text")
+    uploads = stored_archives(spark, data_dir, temporary_folder(spark, "uploads"))
+    return lines_of(unpack_folder(spark, uploads)).select("archive_id", "member_name", "line_no", "line_text")
 
 
 def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings in the uploaded archives with title and genres; typed tables and rejects are stored."""
     folder = output_folder(spark, "ingested", output_dir)
-    uploads = stored_archives(spark, data_dir, output_folder(spark, "uploads"))
-    return load_archives(spark, uploads, folder).read("rated_movies")
+    with temporary_tables(spark):
+        uploads = stored_archives(spark, data_dir, temporary_folder(spark, "uploads"))
+        return load_archives(spark, uploads, folder).read("rated_movies")
 
 
 def archive_load_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,15 +36,15 @@ def archive_load_ledger(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good lines of the delivered rating files as typed rows; bad lines are stored with a reason."""
-    files = output_folder(spark, "rating-files")
-    write_lines(read_table(spark, data_dir, "rating_lines"), files)
-    return load_rating_lines(read_lines(spark, files), output_folder(spark, "ratings", output_dir)).read("ratings")
+    folder = output_folder(spark, "ratings", output_dir)
+    with temporary_tables(spark):
+        files = stored_lines(spark, data_dir, "rating_lines", temporary_folder(spark, "files"))
+        return load_rating_lines(read_lines(spark, files), folder).read("ratings")
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered catalogue file as id, title and genres."""
-    files = output_folder(spark, "movie-files")
-    write_lines(read_table(spark, data_dir, "movie_lines"), files)
+    files = stored_lines(spark, data_dir, "movie_lines", temporary_folder(spark, "files"))
     return parse_movie_lines(read_lines(spark, files)).select("movie_id", "title", "genres")
 
 

@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 
-# The names that ``stage`` has made up within the innermost ``temporary_tables`` block.
+# The names that ``temporary_folder`` has made up within the innermost ``temporary_tables`` block.
 _temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
@@ -50,6 +50,13 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return str(chosen) if chosen else child(shared_folder(spark), unique_name(label))
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder in the shared one, which lasts until the enclosing :func:`temporary_tables` block ends."""
+    name = unique_name(label)
+    _temporary.get([]).append(name)
+    return child(shared_folder(spark), name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Meant for tables with one row per user or movie."""
     shared_folder(rows.sparkSession)
@@ -57,14 +64,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for log-sized tables that are read often or by column.
-
-    The table lasts until the enclosing :func:`temporary_tables` block ends.
-    """
+    """Like :func:`checkpoint`, but as Parquet: for log-sized tables that are read often or by column."""
     spark = rows.sparkSession
-    name = unique_name("stage")
-    _temporary.get([]).append(name)
-    path = child(shared_folder(spark), name)
+    path = temporary_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

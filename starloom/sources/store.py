@@ -7,17 +7,17 @@ a reader never sees half a model. Nothing is overwritten or deleted. A folder ha
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.session import concurrently
 from starloom.sources.folders import Folder, child
-from starloom.sources.scratch import unique_name
+from starloom.sources.scratch import temporary_tables, unique_name
 
 _log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ _VERSIONS = "_versions"
 # Appended parts are rewritten as one once together they are this many times the size of their oldest.
 _COMPACTION_FACTOR = 4
 
-# Parts that can be reduced by key are also rewritten as long as together they are this small.
-_SMALL_TABLE_BYTES = 4 * 1024 * 1024
+# The column that says into which subfolder a row is written.
+_FOLDER = "_folder"
 
 
 class IncompleteTableError(RuntimeError):
@@ -49,16 +49,24 @@ def _latest_version(folder: Folder) -> int:
     return version
 
 
-def _due_for_compaction(parts: Mapping[str, int], small_bytes: int) -> list[str]:
+def _due_for_compaction(parts: Mapping[str, int]) -> list[str]:
     """The newest parts that are worth rewriting as one. This keeps the number of parts logarithmic."""
     remaining = sum(parts.values())
     for index, size in enumerate(parts.values()):
-        if remaining <= small_bytes or remaining >= _COMPACTION_FACTOR * size:
+        if remaining >= _COMPACTION_FACTOR * size:
             return list(parts)[index:]
         remaining -= size
     return []
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
+
+
 class TableStore:
     """The latest complete version of a folder: named tables and a dictionary of ``notes``."""
 
@@ -81,11 +89,11 @@ class TableStore:
             raise IncompleteTableError(f"{self._folder.path} holds no completely written {name!r}")
         return self.notes[name]
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """A table, or the chosen ones of its parts, which are ordered from the oldest to the newest."""
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table or, if it was written in buckets, some of them."""
         if name not in self._tables:
             raise IncompleteTableError(f"{self._folder.path} holds no completely written table {name!r}")
-        chosen = list(self._parts(name).items())[parts]
+        chosen = [entry for entry in self._parts(name).items() if buckets is None or _bucket_of(entry[0]) in buckets]
         for part, size in chosen:
             if not self._folder.exists(part) or self._folder.size(part) < size:
                 raise IncompleteTableError(f"files are missing from {child(self._folder.path, part)}")
@@ -95,6 +103,10 @@ class TableStore:
         """In how many parts a table lies; 0 if there is no such table."""
         return len(self._parts(name))
 
+    def n_bytes(self, name: str) -> int:
+        """The size of a table's files; 0 if there is no such table."""
+        return sum(self._parts(name).values())
+
     def _parts(self, name: str) -> dict[str, int]:
         """The subfolders of a table and their sizes in bytes."""
         return self._tables[name]["parts"] if name in self._tables else {}
@@ -102,7 +114,7 @@ class TableStore:
     def _scan(self, name: str, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [child(self._folder.path, part) for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(_quoted, schema.names))
 
 
 class Change(TableStore):
@@ -117,17 +129,30 @@ class Change(TableStore):
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
-    def append(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def replace_buckets(self, name: str, rows: DataFrame, bucket: Column, replaced: Collection[int]) -> None:
+        """Write ``rows`` by their ``bucket``, in place of the ``replaced`` buckets. All others keep their files."""
+        kept = {part: size for part, size in self._parts(name).items() if _bucket_of(part) not in replaced}
+        written = self._write_folders(name, rows.withColumn(_FOLDER, bucket).hint("rebalance", _FOLDER))
+        self._list(name, rows, kept, written.values())
+
+    def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> None:
         """Add ``rows`` as a new part, which takes in the newest parts once those have grown numerous.
 
-        ``combine`` reduces whatever goes into the new part, for instance to one row per key.
+        With ``sort_by`` the part is sorted, so that a filter on that column skips most of it.
         """
         parts = self._parts(name)
-        absorbed = _due_for_compaction(parts, _SMALL_TABLE_BYTES if combine else 0)
+        absorbed = _due_for_compaction(parts)
         if absorbed:
             rows = self._scan(name, absorbed).unionByName(rows)
         kept = {part: size for part, size in parts.items() if part not in absorbed}
-        self._write(name, combine(rows) if combine else rows, kept)
+        self._write(name, rows.orderBy(sort_by) if sort_by else rows, kept)
+
+    def sort_into(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. ``table`` names each row's table, which has its own ``columns``."""
+        needed = dict.fromkeys(name for names in columns.values() for name in names)
+        written = self._write_folders("-".join(columns), rows.select(*needed, table.alias(_FOLDER)))
+        for name, own in columns.items():
+            self._list(name, rows.select(*own), {}, [written[name]] if name in written else [])
 
     def commit(self) -> None:
         """Publish this version. It fails if another writer has published one in the meantime."""
@@ -141,14 +166,28 @@ class Change(TableStore):
     ) -> DataFrame:
         part = unique_name(f"{name}/v{self.version + 1}")
         rows.write.parquet(child(self._folder.path, part), partitionBy=partition_by)
-        parts = {**kept_parts, part: self._folder.size(part)}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
+        self._list(name, rows, kept_parts, [part])
         return self._scan(name, [part])
 
+    def _write_folders(self, label: str, rows: DataFrame) -> dict[str, str]:
+        """One new part for each value that occurs in the folder column."""
+        parent = unique_name(f"{label}/v{self.version + 1}")
+        rows.write.parquet(child(self._folder.path, parent), partitionBy=_FOLDER)
+        entries = (entry for entry in self._folder.list(parent) if entry.startswith(_FOLDER))
+        return {entry.partition("=")[2]: f"{parent}/{entry}" for entry in entries}
+
+    def _list(self, name: str, rows: DataFrame, kept_parts: dict[str, int], new_parts: Collection[str]) -> None:
+        parts = kept_parts | {part: self._folder.size(part) for part in new_parts}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
+
 
 @contextmanager
 def changing(spark: SparkSession, path: str) -> Iterator[Change]:
-    """Change the tables in a folder. The change is committed only if the block ends without an error."""
+    """Change the tables in a folder. The change is committed only if the block ends without an error.
+
+    Whatever the block staged on the way is deleted after that.
+    """
     change = Change(spark, path)
-    yield change
-    change.commit()
+    with temporary_tables(spark):
+        yield change
+        change.commit()

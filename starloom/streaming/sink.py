@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.folders import child
+from starloom.sources.scratch import temporary_tables
 from starloom.sources.store import Change
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +61,8 @@ def start_updates(
             # The batch must still run, so that stateful operators before the sink commit their state.
             batch.write.format("noop").mode("append").save()
             return
-        update(batch, change)
+        with temporary_tables(batch.sparkSession):
+            update(batch, change)
         change.notes["batch_id"] = batch_id
         change.commit()
 

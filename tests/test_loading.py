@@ -9,13 +9,13 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from starloom.operators.loading import load_new_archives, load_rating_lines
+from starloom.operators.loading import load_archives, load_movie_files, load_new_archives, load_rating_lines
 from starloom.plans import ingestion
 from starloom.sources import archives, store
 from starloom.sources.store import TableStore
 from starloom.sources.tables import SCHEMAS, read_table, small_table
 from starloom.sources.text_files import read_lines, sort_rating_lines
-from tests.helpers import assert_same_rows, zipped
+from tests.helpers import assert_same_rows, write_tables, zipped
 
 WHOLE = " *([0-9]{1,18}) *"
 GOOD_RATING = re.compile(rf"{WHOLE}::{WHOLE}:: *([0-9]+(?:\.[0-9]+)?) *::{WHOLE}")
@@ -128,13 +128,43 @@ def test_an_archive_with_a_wrong_checksum_gives_no_lines_at_all(spark):
     assert "CRC" in block.damage and block.n_lines == 0
 
 
-def test_a_folder_is_read_with_subfolders_odd_names_and_empty_files(spark, tmp_path):
-    files = {"export-0042.zip": b"a", "in box/a+b 100%25 7.zip": b"", "plain.zip": b"c", "notes.txt": b"d"}
+def test_every_file_of_a_folder_is_loaded_or_quarantined_whatever_its_name(spark, tmp_path):
+    names = ["export-0042.zip", "B2.ZIP", "_late", "in box/deeper/plain.zip"]
+    files = {name: zipped({"ratings.dat": b"%d::1::3::9" % number}) for number, name in enumerate(names)}
+    files |= {"in box/a+b 100%25 7.zip": b"", "plain.zip": files["B2.ZIP"][:-9], "notes.txt": b"d"}
     for name, content in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    expected = [(42, "export-0042.zip", b"a"), (7, "a+b 100%25 7.zip", b""), (None, "plain.zip", b"c")]
-    assert_same_rows(archives.read_archive_folder(spark, tmp_path), expected)
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    stored = load_archives(spark, tmp_path / "in", tmp_path / "out")
+    assert_same_rows(stored.read("ratings"), [(number, 1, 3.0, 9) for number in range(4)])
+    damaged = [(7, "a+b 100%25 7.zip"), (None, "plain.zip"), (None, "notes.txt")]
+    assert_same_rows(stored.read("damaged_archives").drop("reason"), damaged)
+
+
+def test_an_archive_of_over_two_gigabytes_is_streamed(spark, tmp_path):
+    with open(tmp_path / "large.zip", "wb") as sparse:
+        sparse.seek(3 << 30)
+        with zipfile.ZipFile(sparse, "w") as archive:
+            archive.writestr("ratings.dat", "1::2::3::4\n")
+    assert archives.lines_of(archives.unpack_folder(spark, tmp_path)).select("line_text").collect() == [("1::2::3::4",)]
+
+
+def test_a_line_keeps_its_byte_order_mark_wherever_it_stands(spark, tmp_path):
+    # Deliberately marked lines, made up for the test.
+    texts = ["\ufeff1::2::3::4", "\ufeff1::2::3::4", "5::6::3::4"]
+    rating_lines = [(number, "a.dat", text) for number, text in enumerate(texts)]
+    folder = write_tables(tmp_path, rating_lines=rating_lines, movie_lines=enumerate(texts))
+    assert_same_rows(ingestion.read_ratings(spark, folder), [(5, 6, 3.0, 4)])
+    assert_same_rows(ingestion.read_movies(spark, folder).select("movie_id"), zip([None, None, 5]))
+
+
+def test_the_last_line_of_the_last_catalogue_file_wins(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.dat").write_text("1::Z::a\n2::Z::a\n2::B::a\nx\n")
+    (tmp_path / "in" / "2.dat").write_text("1::A::a\n")
+    stored = load_movie_files(spark, tmp_path / "in", tmp_path / "out")
+    assert_same_rows(stored.read("movies"), [(1, "A", "a"), (2, "B", "a")])
+    assert_same_rows(stored.read("quarantine"), [("1.dat", "x", "bad_id")])
 
 
 def test_randomly_damaged_lines_are_judged_as_by_the_line_pattern(spark):

@@ -4,16 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.loading import load_archives, load_rating_lines
+from starloom.operators.loading import load_archives, load_movie_files, load_rating_lines
 from starloom.plans import bias_models, exploration, factor_models, holdouts, ingestion, preparation, streams, studies
 from starloom.session import build_session
 from starloom.sources.folders import child
 from starloom.sources.store import TableStore, changing
 from starloom.sources.text_files import read_lines
-from starloom.study import run_study
+from starloom.study import StudySettings, run_study, run_text_study, summary
 
 _JOB_MODULES = (ingestion, preparation, holdouts, exploration, bias_models, factor_models, studies, streams)
 
@@ -44,7 +45,29 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _run_study(options: argparse.Namespace) -> None:
-    run_study(build_session(options.master), options.archive_dir, options.output).show()
+    if options.tables and not options.movies:
+        raise SystemExit("--tables goes with text files, so it needs --movies")
+    spark = build_session(options.master)
+    settings = StudySettings(**{field.name: getattr(options, field.name) for field in fields(StudySettings)})
+    if options.movies:
+        run_text_study(spark, options.source, options.movies, options.output, options.tables, settings)
+    else:
+        run_study(spark, options.source, options.output, settings)
+    summary(spark, options.output).show()
+
+
+def _add_study_settings(parser: argparse.ArgumentParser) -> None:
+    for field in fields(StudySettings):
+        several = isinstance(field.default, tuple)
+        defaults = field.default if several else (field.default,)
+        parser.add_argument(
+            "--" + field.name.replace("_", "-"),
+            type=type(defaults[0]),
+            nargs="+" if several else None,
+            default=field.default,
+            metavar="N",
+            help="default: " + " ".join(f"{value:g}" for value in defaults),
+        )
 
 
 def _print_sizes(store: TableStore) -> None:
@@ -56,6 +79,8 @@ def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     if options.kind == "archives":
         _print_sizes(load_archives(spark, options.source, options.output))
+    elif options.kind == "movies":
+        _print_sizes(load_movie_files(spark, options.source, options.output))
     else:
         _print_sizes(load_rating_lines(read_lines(spark, options.source), options.output))
 
@@ -89,12 +114,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with ratings.parquet, movies.parquet and so on")
     run.add_argument("--output", help="folder for the result and for the tables that the job stores")
 
-    study = command("study", _run_study, "run or resume the whole study on a folder of zip files")
-    study.add_argument("archive_dir")
+    study = command("study", _run_study, "run or resume the whole study on delivered files")
+    study.add_argument("source", help="folder of zip archives or, with --movies, of rating text files")
     study.add_argument("output")
+    study.add_argument("--movies", help="folder of catalogue text files")
+    study.add_argument("--tables", help="folder with ratings.parquet and movies.parquet that the text files add to")
+    _add_study_settings(study)
 
-    load = command("load", _load, "store delivered zip archives or rating files as typed tables")
-    load.add_argument("kind", choices=["archives", "ratings"])
+    load = command("load", _load, "store delivered zip archives, rating files or catalogue files as typed tables")
+    load.add_argument("kind", choices=["archives", "ratings", "movies"])
     load.add_argument("source", help="folder of the delivered files")
     load.add_argument("output")
 

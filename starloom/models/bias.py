@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import double
 from starloom.functions.records import stacked
 from starloom.functions.scale import clip
+from starloom.operators.features import year_lookup
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.summaries import moments, overall_means
 from starloom.sources.scratch import checkpoint
@@ -137,20 +138,33 @@ class BiasModel:
         """The part of the model that a small batch of pairs needs; see :meth:`Lookup.narrowed_to`."""
         return replace(self, movies=self.movies.narrowed_to(batch), users=self.users.narrowed_to(batch))
 
-    def with_effects(self, pairs: DataFrame) -> DataFrame:
-        """Add each effect, null where nothing was fitted. Year effects need column ``release_year``."""
-        rows = attach(pairs, self.movies.select("b_movie"), self.users.select("b_user"))
-        return rows if self.years is None else attach(rows, self.years.select("b_year"), null_safe=True)
+    def _year_effect(self) -> Column:
+        """The effect of column ``release_year``. The years are few enough to be looked up in an array."""
+        effects = dict(self.years.select("b_year").rows.collect())
+        without_year, first = effects.pop(None, None), min(effects, default=0)
+        values = (effects.get(year) for year in range(first, max(effects, default=0) + 1))
+        by_year = F.expr(f"array({', '.join('double(null)' if value is None else f'{value}D' for value in values)})")
+        year = F.col("release_year")
+        return F.when(year.isNull(), double(without_year)).otherwise(F.get(by_year, year - first))
+
+    def with_effects(self, pairs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+        """Add each effect, null where nothing was fitted.
+
+        Year effects take the ``release_year`` from the ``catalogue`` or, without one, from ``pairs``.
+        """
+        years = [] if catalogue is None else [year_lookup(catalogue)]
+        rows = attach(pairs, *years, self.movies.select("b_movie"), self.users.select("b_user"))
+        return rows if self.years is None else rows.withColumn("b_year", self._year_effect())
 
     def estimate(self, *effects: str) -> Column:
         """The unclipped sum of mu and the named effect columns, by default all that the model has."""
         effects = effects or ("b_movie", "b_user", "b_year")[: 2 if self.years is None else 3]
         return sum(map(F.col, effects), double(self.mu))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def predict(self, pairs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
         """Add the effects, ``raw_prediction`` and the clipped ``prediction``; null for unknown ids."""
         raw = self.estimate()
-        return self.with_effects(pairs).withColumns({"raw_prediction": raw, "prediction": clip(raw)})
+        return self.with_effects(pairs, catalogue).withColumns({"raw_prediction": raw, "prediction": clip(raw)})
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The ratings with the unclipped prediction taken off ``rating``."""

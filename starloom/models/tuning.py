@@ -4,18 +4,17 @@ Test rows fan out to the grid only after all joins, where partial aggregation ab
 before any shuffle.
 """
 
-import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import fold_of_pair
 from starloom.functions.records import stacked
-from starloom.models.bias import Penalties
-from starloom.models.trials import BiasFamily, Rotation, movie_estimate, trial_prediction
+from starloom.models.bias import NO_PENALTIES, Penalties
+from starloom.models.trials import BiasFamily, fold_trials, movie_estimate, trial_prediction
 from starloom.session import on_all_cores
-from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.scratch import checkpoint, stage, temporary_tables
 from starloom.sources.tables import PAIR
 
 # Each penalty is tried from 0 to 3 in steps of 0.15.
@@ -23,16 +22,19 @@ PENALTY_GRID = tuple(0.15 * step for step in range(21))
 N_FOLDS = 5
 
 
-def _surface(trials: DataFrame, grid: Sequence[float]) -> DataFrame:
-    penalties = F.expr(f"array({', '.join(f'double({penalty})' for penalty in grid)})")
+def _at_step(grid: Sequence[float], step: str) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'double({penalty})' for penalty in grid)})"), step)
+
+
+def _surface(trials: DataFrame, movie_grid: Sequence[float], user_grid: Sequence[float]) -> DataFrame:
     errors = {
         f"error_{step}": F.expr(f"{trial_prediction('estimate', 'user_excess', penalty)} - rating")
-        for step, penalty in enumerate(grid)
+        for step, penalty in enumerate(user_grid)
     }
     square_sums = F.array(*(F.expr(f"sum({name} * {name})") for name in errors))
     by_movie_step = (
         trials.select("*", F.posexplode("user_excesses").alias("movie_step", "user_excess"))
-        .withColumn("lambda_movie", F.get(penalties, "movie_step"))
+        .withColumn("lambda_movie", _at_step(movie_grid, "movie_step"))
         .withColumn("estimate", F.expr(movie_estimate("lambda_movie")))
         .withColumns(errors)
         .groupBy("movie_step")
@@ -41,25 +43,29 @@ def _surface(trials: DataFrame, grid: Sequence[float]) -> DataFrame:
     return by_movie_step.select("*", F.posexplode("square_sums").alias("user_step", "square_sum")).select(
         "movie_step",
         "user_step",
-        F.get(penalties, "movie_step").alias("lambda_movie"),
-        F.get(penalties, "user_step").alias("lambda_user"),
+        _at_step(movie_grid, "movie_step").alias("lambda_movie"),
+        _at_step(user_grid, "user_step").alias("lambda_user"),
         "n",
         F.sqrt(F.col("square_sum") / F.col("n")).alias("rmse"),
     )
 
 
-def error_surface(family: BiasFamily, test: DataFrame) -> DataFrame:
-    """The ``rmse`` on the ``n`` predictable test rows for every pair of the family's penalties."""
-    return checkpoint(_surface(family.trials(test), family.movie_penalties))
+def error_surface(family: BiasFamily, test: DataFrame, user_penalties: Sequence[float] | None = None) -> DataFrame:
+    """The ``rmse`` on the ``n`` predictable test rows for every pair of a movie and a user penalty.
+
+    The movie penalties are the family's, and by default the user penalties are too.
+    """
+    return checkpoint(_surface(family.trials(test), family.movie_penalties, user_penalties or family.movie_penalties))
 
 
 def cross_validated_surface(
     ratings: DataFrame, grid: Sequence[float] = PENALTY_GRID, n_folds: int = N_FOLDS, seed: int = 1
 ) -> DataFrame:
     """As :func:`error_surface`, pooled over folds that are each predicted from the others."""
-    # Hashing costs more than any of the passes that follow, so it is done once.
-    folded = stage(on_all_cores(ratings).select(*PAIR, "rating", fold_of_pair(n_folds, seed).alias("part")))
-    return _surface(Rotation.fit(folded, operator.ne, grid).trials, grid)
+    with temporary_tables(ratings.sparkSession):
+        # Hashing costs more than any of the passes that follow, so it is done once.
+        folded = stage(on_all_cores(ratings).select(*PAIR, "rating", fold_of_pair(n_folds, seed).alias("fold")))
+        return checkpoint(_surface(fold_trials(folded, n_folds, grid), grid, grid))
 
 
 def best_row(surface: DataFrame) -> DataFrame:
@@ -67,10 +73,10 @@ def best_row(surface: DataFrame) -> DataFrame:
     return surface.orderBy("rmse", "lambda_movie", "lambda_user").limit(1)
 
 
-def best_penalties(surface: DataFrame) -> Penalties:
-    """The penalties of :func:`best_row`. If nothing could be tested, all pairs tie and zero wins."""
+def best_penalties(surface: DataFrame, smallest: Penalties = NO_PENALTIES) -> Penalties:
+    """The penalties of :func:`best_row`. If nothing could be tested, all pairs tie and the ``smallest`` win."""
     best = best_row(surface).first()
-    return Penalties(best.lambda_movie, best.lambda_user) if best else Penalties(0.0, 0.0)
+    return Penalties(best.lambda_movie, best.lambda_user) if best else smallest
 
 
 def with_is_best(surface: DataFrame) -> DataFrame:

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import release_year
 from starloom.operators.lookup import Lookup, attach
+from starloom.operators.sampling import first_rows
 from starloom.session import concurrently
+from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import PAIR, SIDES
 
+PREVIEW_ROWS = 6
+
 
 def movie_years(movies: DataFrame) -> DataFrame:
     """``movie_id, release_year``. Titles are searched once per movie, never once per rating."""
@@ -26,6 +30,13 @@ def year_lookup(movies: DataFrame) -> Lookup:
     return Lookup.stored(movie_years(movies), "movie_id")
 
 
+def preview(ratings: DataFrame, movies: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows by user, movie and time, with their ``place``, title and genres."""
+    head = checkpoint(first_rows(ratings, [*PAIR, "ts", "rating"], n_rows))
+    shown = attach(movies, Lookup(head.select("movie_id"), ("movie_id",), n_rows), how="left_semi")
+    return attach(head, Lookup(shown, ("movie_id",), n_rows))
+
+
 def group_sizes(rows: DataFrame, key: str, name: str = "n_ratings") -> DataFrame:
     """The number of rows per value of ``key``."""
     return rows.groupBy(key).agg(F.count("*").alias(name))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import double
 from starloom.functions.scale import clip
 from starloom.models import evaluation, tuning
+from starloom.models.backtest import backtest_by_year
 from starloom.models.bias import DEFAULT_PENALTIES, NO_PENALTIES, BiasModel, MovieTotals, fit_user_effects
 from starloom.models.incremental import IncrementalBiasModel
 from starloom.models.joint import fit_jointly
 from starloom.models.recommend import recommend_by_bias
 from starloom.models.trials import BiasFamily
-from starloom.operators.features import movie_years, year_lookup
-from starloom.operators.lookup import attach
+from starloom.operators.features import movie_years
 from starloom.operators.upserts import in_batches
 from starloom.sources.scratch import output_folder
 from starloom.sources.tables import PAIR, read_table, usable_events, usable_ratings
@@ -30,10 +30,6 @@ def _year_model(spark: SparkSession, data_dir: str) -> BiasModel:
     return _model(spark, data_dir).with_year_effects(usable_ratings(spark, data_dir), years)
 
 
-def _with_year(pairs: DataFrame, data_dir: str) -> DataFrame:
-    return attach(pairs, year_lookup(read_table(pairs.sparkSession, data_dir, "movies")))
-
-
 def _surface(spark: SparkSession, data_dir: str) -> DataFrame:
     family = BiasFamily.fit(usable_ratings(spark, data_dir), tuning.PENALTY_GRID)
     return tuning.error_surface(family, usable_events(spark, data_dir))
@@ -68,7 +64,7 @@ def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating taken apart into its movie, user and year effects and the residual that they leave."""
     model, ratings = _year_model(spark, data_dir), usable_ratings(spark, data_dir)
-    explained = model.with_effects(_with_year(ratings, data_dir))
+    explained = model.with_effects(ratings, read_table(spark, data_dir, "movies"))
     return explained.withColumn("residual", F.col("rating") - model.estimate()).drop("release_year")
 
 
@@ -86,8 +82,8 @@ def predict_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_bias_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pairs scored with movie, user and release-year effects, each shown beside the result."""
-    requests = _with_year(read_table(spark, data_dir, "score_requests"), data_dir)
-    return _year_model(spark, data_dir).predict(requests).drop("release_year", "raw_prediction")
+    requests, movies = (read_table(spark, data_dir, name) for name in ("score_requests", "movies"))
+    return _year_model(spark, data_dir).predict(requests, movies).drop("release_year", "raw_prediction")
 
 
 def predict_unregularized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +125,7 @@ def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the plain mean and after each further effect, with the gain that each brings."""
     model = _year_model(spark, data_dir)
-    scored = model.with_effects(_with_year(usable_events(spark, data_dir), data_dir))
+    scored = model.with_effects(usable_events(spark, data_dir), read_table(spark, data_dir, "movies"))
     methods = {
         "mean": double(model.plain_mean),
         "movie": clip(model.estimate("b_movie")),
@@ -146,7 +142,7 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and coverage of the bias model when each calendar year is predicted from those before."""
-    return evaluation.backtest_by_year(usable_ratings(spark, data_dir))
+    return backtest_by_year(usable_ratings(spark, data_dir))
 
 
 def save_load_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.hashing import draw_order
 from starloom.operators import sampling, splitting
 from starloom.operators.checks import check_split
-from starloom.sources.scratch import output_folder
+from starloom.sources.scratch import checkpoint, output_folder, temporary_tables
 from starloom.sources.store import changing
 from starloom.sources.tables import read_table, usable_ratings
 from starloom.study import store_sets
@@ -56,13 +56,12 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, movies, users and the mean rating of the development and the validation set."""
-    return (
-        splitting.dev_and_validation(usable_ratings(spark, data_dir))
-        .groupBy("split")
-        .agg(
+    with temporary_tables(spark):
+        sets = splitting.dev_and_validation(usable_ratings(spark, data_dir))
+        figures = sets.groupBy("split").agg(
             F.count("*").alias("n_ratings"),
             F.count_distinct("movie_id").alias("n_movies"),
             F.count_distinct("user_id").alias("n_users"),
             F.avg("rating").alias("mean_rating"),
         )
-    )
+        return checkpoint(figures)

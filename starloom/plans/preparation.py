@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from starloom.functions import dates, text
 from starloom.operators import features, matrix, peeling
 from starloom.operators.checks import assumption_report
-from starloom.operators.lookup import Lookup, attach
-from starloom.operators.sampling import first_rows
+from starloom.operators.lookup import attach
 from starloom.operators.summaries import FEW_RATINGS
-from starloom.sources.scratch import checkpoint, output_folder
+from starloom.sources.scratch import output_folder
 from starloom.sources.store import changing
 from starloom.sources.tables import PAIR, RATING_COLUMNS, read_table, small_table, usable_ratings
 
-PREVIEW_ROWS = 6
 PIVOT_COLUMNS = 10
 
 
@@ -30,11 +28,7 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six rows by user, movie and time, with their movies."""
-    order = [*PAIR, "ts", "rating"]
-    head = checkpoint(first_rows(read_table(spark, data_dir, "ratings"), order, PREVIEW_ROWS))
-    shown = Lookup(head.select("movie_id"), ("movie_id",), PREVIEW_ROWS)
-    movies = attach(read_table(spark, data_dir, "movies"), shown, how="left_semi")
-    return attach(head, Lookup(movies, ("movie_id",), PREVIEW_ROWS))
+    return features.preview(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
 def release_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Bias models, against values worked out with exact fractions and against their defining equations."""
 
-import operator
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import rmse
 from starloom.models import tuning
+from starloom.models.backtest import backtest_by_year
 from starloom.models.bias import BiasModel, Penalties
-from starloom.models.incremental import IncrementalBiasModel
+from starloom.models.incremental import IncrementalBiasModel, ratings_around
 from starloom.models.recommend import recommend_by_bias
-from starloom.models.trials import BiasFamily, Rotation
+from starloom.models.trials import BiasFamily, fold_trials
 from starloom.operators.upserts import in_batches
 from starloom.plans import bias_models, bias_models_sql
 from starloom.sources import store
@@ -70,11 +69,17 @@ def test_a_member_of_a_family_equals_a_direct_fit(spark):
     assert_same_rows(member.parameters(), BiasModel.fit(train, penalties).parameters())
 
 
-def test_no_part_of_a_rotation_is_predicted_from_itself(spark):
-    ratings = ratings_of(spark, [(1, 1, 1.0, 1), (1, 1, 3.0, 2), (1, 1, 5.0, 3), (2, 1, 5.0, 3), (1, 1, 0.0, None)])
-    fits = Rotation.fit(ratings.withColumnRenamed("ts", "part"), operator.lt, [0.0])
-    assert (fits.n_rows, fits.n_train) == ({1: 1, 2: 1, 3: 2}, {2: 1, 3: 2})
-    assert_same_rows(fits.trials.select("part", "user_id", "mu", "n_user"), [(2, 1, 1.0, 1), (3, 1, 2.0, 2)])
+def test_no_fold_is_predicted_from_itself(spark):
+    ratings = ratings_of(spark, [(1, 1, 1.0, 0), (1, 1, 3.0, 1), (2, 1, 5.0, 1)]).withColumnRenamed("ts", "fold")
+    trials = fold_trials(ratings, 2, [0.0]).select("fold", "user_id", "mu", "n_user")
+    assert_same_rows(trials, [(0, 1, 4.0, 1), (1, 1, 1.0, 1)])
+
+
+def test_each_year_is_predicted_from_earlier_ones_only_however_far_off_it_lies(spark):
+    year, in_milliseconds = 366 * 86_400, 1_000_000_000_000
+    rows = [(1, 1, 1.0, 0), (1, 1, 3.0, year), (1, 1, 5.0, 2 * year), (2, 1, 5.0, 2 * year), (1, 1, 0.0, None)]
+    tested = backtest_by_year(ratings_of(spark, [*rows, (2, 1, 1.0, in_milliseconds), (2, 7, 1.0, in_milliseconds)]))
+    assert_same_rows(tested, [(1971, 1, 1, 0, 2.0), (1972, 2, 1, 1, 3.0), (33658, 4, 1, 1, 3.0)])
 
 
 def test_tied_errors_go_to_the_smaller_movie_penalty(spark):
@@ -117,8 +122,7 @@ def test_joint_effects_settle_under_skew_without_broadcasts(spark, awkward, no_b
     _assert_settled(spark, awkward)
 
 
-def test_batches_in_any_order_and_with_repeats_equal_a_full_refit(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_SMALL_TABLE_BYTES", 0)
+def test_batches_in_any_order_and_with_repeats_equal_a_full_refit(spark, awkward, tmp_path):
     feed = read_table(spark, awkward, "rating_feed")
     newest = in_batches(feed, "event_id", 3)[-1]
     for batch in (newest, newest, feed):
@@ -128,6 +132,15 @@ def test_batches_in_any_order_and_with_repeats_equal_a_full_refit(spark, awkward
     assert_same_rows(resumed.current().parameters(), run_sql(bias_models_sql.REFRESH_BIAS_MODEL, awkward))
 
 
+def test_a_batch_on_a_few_movies_reads_a_small_part_of_the_stored_log(spark, tmp_path):
+    log = spark.range(1_000_000).selectExpr("id % 977 AS user_id", "id % 5000 AS movie_id", "3D AS rating")
+    IncrementalBiasModel(spark, tmp_path).start(log)
+    around = ratings_around(store.TableStore(spark, tmp_path), small_table(spark, zip([5, 77, 901]), "movie_id long"))
+    assert sum(row.movie_id in (5, 77, 901) for row in around.collect()) == 600
+    scan = around._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 600 <= scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_users_who_have_seen_the_top_of_the_chart_read_further_down(spark):
     seen = {1: range(200), 2: range(196), 3: range(60), 4: range(0, 200, 2), 5: [*range(63), *range(64, 150)]}
     ratings = ratings_of(spark, [(user, movie, 3.0) for user, movies in seen.items() for movie in movies])

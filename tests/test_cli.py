@@ -2,8 +2,10 @@
 
 import pytest
 
+from starloom import cli
 from starloom.cli import jobs, main
 from starloom.sources.store import TableStore
+from starloom.study import StudySettings
 from tests.helpers import zipped
 
 
@@ -34,3 +36,11 @@ def test_loaded_archives_can_be_shown(spark, tmp_path, capsys):
 def test_showing_a_folder_without_tables_fails_plainly(spark, tmp_path):
     with pytest.raises(SystemExit, match="no stored tables"):
         main(["show", str(tmp_path)])
+
+
+def test_options_reach_the_study(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(cli, "run_text_study", lambda *arguments: calls.append(arguments[1:]))
+    monkeypatch.setattr(cli, "summary", lambda *_: spark.range(1))
+    main("study lines out --movies titles --share 0.2 --seeds 7 8 --factor-counts 6 --iterations 3".split())
+    assert calls == [("lines", "titles", "out", None, StudySettings(0.2, [7, 8], factor_counts=[6], iterations=3))]

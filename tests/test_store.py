@@ -4,13 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.operators.lookup import BROADCAST_LIMIT_SETTING
+from starloom.cli import jobs
+from starloom.operators import upserts
 from starloom.operators.upserts import Catalogue, CurrentRatings, KeyedTable, in_batches
 from starloom.plans import ingestion_sql
-from starloom.sources import scratch, store
+from starloom.sources import scratch
 from starloom.sources.store import Change, IncompleteTableError, TableStore, changing
 from starloom.sources.tables import read_table, small_table
-from tests.helpers import assert_same_rows, run_sql, setting
+from tests.helpers import assert_same_rows, run_sql, staged_tables
 
 
 def test_a_change_that_stops_halfway_leaves_the_last_version(spark, tmp_path):
@@ -47,16 +48,27 @@ def test_many_appends_leave_few_parts_and_all_rows(spark, tmp_path):
     assert_same_rows(current.read("numbers"), spark.range(14_000))
 
 
-@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
-def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(store, "_SMALL_TABLE_BYTES", 0)
-    table = KeyedTable.of_sums("sums", "key")
-    for batch in ([(key, 1) for key in range(5000)], [(7, 1), (7, 1), (-1, 5)], [(-1, 1)]):
-        with changing(spark, tmp_path) as change:
-            table.upsert(change, small_table(spark, batch, "key long, n long"))
-    assert change.n_parts("sums") == 3
-    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
-        assert_same_rows(table.read(change), (dict.fromkeys(range(5000), 1) | {7: 3, -1: 6}).items())
+def _upserted(spark, folder, batch: list[tuple]):
+    with changing(spark, folder) as change:
+        KeyedTable.of_sums("sums", "key").upsert(change, small_table(spark, batch, "key long, n long"))
+    return TableStore(spark, folder).read("sums")
+
+
+def test_a_batch_rewrites_only_its_buckets_and_leaves_one_stored_row_per_key(spark, tmp_path):
+    before = set(_upserted(spark, tmp_path, [(key, 1) for key in range(5000)]).inputFiles())
+    after = set(_upserted(spark, tmp_path, [(7, 1), (7, 1)]).inputFiles())
+    assert len(before) == len(after) == upserts.MIN_BUCKETS and len(before - after) == 1
+    for batch in ([(-1, 5)], [], [(-1, 1)]):
+        stored = _upserted(spark, tmp_path, batch)
+    assert_same_rows(stored, (dict.fromkeys(range(5000), 1) | {7: 3, -1: 6}).items())
+
+
+def test_a_growing_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BUCKET_BYTES", 2000)
+    for batch in ([(key, 1) for key in range(5000)], [(7, 1)], [(7, 1), (8, 1)]):
+        stored = _upserted(spark, tmp_path, batch)
+    assert TableStore(spark, tmp_path).n_parts("sums") > upserts.MIN_BUCKETS
+    assert_same_rows(stored, (dict.fromkeys(range(5000), 1) | {7: 3, 8: 2}).items())
 
 
 def test_the_feed_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path):
@@ -65,6 +77,7 @@ def test_the_feed_can_be_merged_in_any_order_and_again(spark, awkward, tmp_path)
     for batch in [*reversed(in_batches(feed, "event_id", 3)), feed]:
         current.merge_events(batch)
     assert_same_rows(current.read(), run_sql(ingestion_sql.MERGE_FEED_INTO_RATINGS, awkward))
+    assert TableStore(spark, tmp_path).read("current_ratings").count() == current.read().count()
 
 
 def test_a_catalogue_file_applied_twice_changes_nothing_more(spark, awkward, tmp_path):
@@ -78,6 +91,13 @@ def test_a_catalogue_file_applied_twice_changes_nothing_more(spark, awkward, tmp
     assert_same_rows(rejected, [("a::b", "bad_id"), ("", "bad_id"), ("movie::title::genres", "bad_id")])
 
 
+@pytest.mark.parametrize("name", ["three_way_split", "report_figures", "ingest_archives", "dense_core"])
+def test_jobs_release_what_they_staged(spark, awkward, name):
+    before = staged_tables(spark)
+    result = jobs()[name](spark, awkward)
+    assert staged_tables(spark) == before and result.count()
+
+
 def _session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1])

@@ -173,7 +173,8 @@ def recurring_passages(excerpts: DataFrame, window: int) -> DataFrame:
             firsts, sizes = _runs(~joins)
             texts = _spelled(words, starts[firsts], sizes + window - 1)
             hashes = _over_runs(_word_hashes(words), window, _chained)[starts[firsts]].view(np.int64)
-            yield pa.record_batch([texts, batch["doc_id"].take(owners[firsts]), hashes], ["text", "first_doc_id", "hash"])
+            first_ids = batch["doc_id"].take(owners[firsts])
+            yield pa.record_batch([texts, first_ids, hashes], ["text", "first_doc_id", "hash"])
 
     marked = excerpts.join(confirmed.hint("merge"), "place").select("doc_id", "text", "marks")
     return marked.mapInArrow(merge, "text string, first_doc_id long, hash long")

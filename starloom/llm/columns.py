@@ -30,9 +30,9 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, name: str = "_found") -> str:
     """A name that no column of ``rows`` has."""
-    taken, name = {column.lower() for column in rows.columns}, "_found"
+    taken = {column.lower() for column in rows.columns}
     while name in taken:
         name += "_"
     return name

@@ -61,8 +61,9 @@ class Findings:
         return self._join(docs, "left_semi")
 
     def _join(self, docs: DataFrame, how: str) -> DataFrame:
-        name = unused_name(docs)
-        packed = self._table.rows.select(F.struct("*").alias(name))
-        doc_id, row_hash = row_key(self._content)
-        same_row = doc_id.eqNullSafe(F.col(name)["doc_id"]) & (row_hash == F.col(name)["row_hash"])
-        return docs.join(packed.hint("broadcast" if self._table.is_small else "merge"), same_row, how)
+        # The key is a column of its own, so a text that nothing else needs is dropped before the shuffle.
+        found, key = unused_name(docs), unused_name(docs, "_key")
+        keyed = docs.withColumn(key, F.struct(*row_key(self._content)))
+        packed = self._table.rows.select(F.struct("*").alias(found))
+        same_row = [F.col(key)[part].eqNullSafe(F.col(found)[part]) for part in ROW_KEY]
+        return keyed.join(packed.hint("broadcast" if self._table.is_small else "merge"), same_row, how).drop(key)

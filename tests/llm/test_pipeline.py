@@ -19,6 +19,7 @@ from starloom.sources.store import TableStore
 from tests.helpers import assert_same_rows, failing_once, plan_of, staged_tables
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING
+from tests.losses import losing_executors
 
 
 def _texts(rows: list) -> list[tuple]:
@@ -71,6 +72,13 @@ def test_a_run_with_failing_tasks_that_stops_and_resumes_gives_the_same_pieces(s
     assert_same_rows(corpus_pipeline.run(spark, tiny, tmp_path).drop("sequence_id"), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.near_duplicate_groups])
+def test_lost_shuffle_output_changes_no_result(spark, tiny, job):
+    with losing_executors(spark):
+        disturbed = job(spark, tiny).toArrow()
+    assert_same_rows(disturbed, job(spark, tiny))
+
+
 OPERATORS = {
     "lines": (lambda docs, _: dedup_lines(docs), []),
     "quality": (lambda docs, table: judge_quality(docs, table("labels")), ["kept", "n_words"]),

@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before kept, and the fol
 An empty table stays empty. The operators' own docstrings define null ids, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from starloom.llm.line_dedup import drop_shared_lines
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality import drop_low_quality
 from starloom.llm.simhash import drop_near_duplicates
+from starloom.session import build_session
 from starloom.sources.scratch import output_folder, temporary_tables
 from starloom.sources.store import TableStore, changing
 
@@ -65,3 +68,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 change.replace(name, apply_stage(spark, docs, sf_dir))
         docs = TableStore(spark, folder).read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    run(spark, options.data_dir, options.output)
+    for name, _ in STAGES:
+        print(f"{name:16} {TableStore(spark, options.output).read(name).count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()

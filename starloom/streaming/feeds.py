@@ -5,8 +5,11 @@ after it reads the folder's current result. A job stores only what a batch adds:
 sums and winners that are merged by key.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,16 +35,19 @@ _ERRORS = KeyedTable.of_sums("errors", "week_date")
 _LATEST = KeyedTable("latest", PAIR, partial(greatest_per_key, keys=PAIR, order=["ts", "event_id", "rating"]))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` of each usable event, in the one batch that brings it first. Needs update mode.
+    """The ``columns`` of each usable event, in the one batch that brings it first.
 
-    A copy may come back after any delay, so no watermark may expire its id. ``dropDuplicates`` would
-    send all copies of an event to one task, whereas an aggregation merges them before the shuffle.
-    An event is new as long as the earliest and the latest batch that brought it are the same.
+    A copy may come back after any delay, so no watermark may expire its id. ``dropDuplicates`` sends
+    all copies of an event to one task, so they are thinned out before the shuffle.
     """
-    deliveries = usable(feed).withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return deliveries.groupBy("event_id", *columns).agg(is_new.alias("is_new")).where("is_new").select(*columns)
+    events = usable(feed).select("event_id", *columns)
+    return events.mapInArrow(_without_nearby_copies, events.schema).dropDuplicates(["event_id"]).select(*columns)
 
 
 def _dated(feed: DataFrame) -> DataFrame:

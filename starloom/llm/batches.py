@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 # The arrays made from a text take about thirty times its size, so batches are worked through in slices.
 SLICE_BYTES = 1024 * 1024
 
-_MEMO_ENTRIES = 200_000
-_LONGEST_MEMO_KEY = 64
+_MEMO_ENTRIES = 500_000
+_LONGEST_MEMO_KEY = 32
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

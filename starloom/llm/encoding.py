@@ -30,6 +30,16 @@ def _splits_before_words(config: dict) -> bool:
     )
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places that no token of such a tokenizer spans: before the space before a word, and after an ASCII word."""
+    is_alphanumeric = np.array([chr(code).isalnum() and code < 128 for code in range(256)])[data]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = np.isin(data[spaces + 1], list(_MAYBE_BLANK), invert=True)
+    is_cut[1:-1] |= is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (data[1:] < 128)
+    return is_cut
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, whose names in a text are ordinary text.
 
@@ -69,9 +79,7 @@ class Encoder:
         if not self._memo:
             return self._encode_texts(texts.to_pylist())
         data, text_offsets = text_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = np.isin(data[spaces + 1], list(_MAYBE_BLANK), invert=True)
+        is_cut = _word_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_offsets = text_bytes(self._memo.apply(self._encode_words, cut_bytes(data, cuts)))

@@ -61,7 +61,7 @@ class RatingMatrix:
         """Deal the ratings. The number of blocks affects speed and memory, never a result."""
         spark = ratings.sparkSession
         with temporary_tables(spark):
-            cells = stage(folded_cells(on_all_cores(ratings), n_folds, seed))
+            cells = stage(folded_cells(on_all_cores(ratings.select(*PAIR, "rating")), n_folds, seed))
             n_cells, n_ratings = cells.agg(F.count("*"), total("weight")).first()
             few = min(spark.sparkContext.defaultParallelism, n_cells // _SMALL_BLOCK_CELLS)
             n_blocks = n_blocks or max(few, n_cells // _LARGE_BLOCK_CELLS + 1)

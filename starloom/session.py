@@ -74,4 +74,4 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if n_bytes >= n_cores * _SMALLEST_SPLIT_BYTES:
         return rows
     n_tasks = min(n_cores, n_bytes // _TASK_WORTH_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) > 0 else rows
+    return rows.repartition(n_tasks, *rows.columns) if n_tasks > 2 * len(rows.inputFiles()) > 0 else rows

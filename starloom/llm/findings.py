@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import NewColumns, text_or_empty, unpacked, unused_name
-from starloom.operators.lookup import Lookup
 from starloom.session import setting
-from starloom.sources.scratch import temporary_tables
+from starloom.sources.scratch import checkpoint, temporary_tables
 
 ROW_KEY = ("doc_id", "row_hash")
 
@@ -40,12 +39,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 class Findings:
     """A table with at most one row per ``ROW_KEY``, computed now and kept in the shared folder.
 
-    If it measures small it is broadcast, and no text is shuffled. Otherwise it is joined by row key,
-    which spreads the copies of one text as evenly as any other rows.
+    It grows with the corpus, so it is never broadcast. Joining by row key spreads the copies of one
+    text as evenly as any other rows.
     """
 
     def __init__(self, rows: DataFrame, content: Sequence[str] = ("text",)) -> None:
-        self._table = Lookup.computed(rows, *ROW_KEY)
+        self._rows = checkpoint(rows)
         self._content = content
 
     def added_to(self, docs: DataFrame, columns: NewColumns) -> DataFrame:
@@ -58,12 +57,12 @@ class Findings:
 
     def picked_from(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that have one."""
-        return self._join(docs, "left_semi")
+        return docs.limit(0) if self._rows.isEmpty() else self._join(docs, "left_semi")
 
     def _join(self, docs: DataFrame, how: str) -> DataFrame:
         # The key is a column of its own, so a text that nothing else needs is dropped before the shuffle.
         found, key = unused_name(docs), unused_name(docs, "_key")
         keyed = docs.withColumn(key, F.struct(*row_key(self._content)))
-        packed = self._table.rows.select(F.struct("*").alias(found))
+        packed = self._rows.select(F.struct("*").alias(found))
         same_row = [F.col(key)[part].eqNullSafe(F.col(found)[part]) for part in ROW_KEY]
-        return keyed.join(packed.hint("broadcast" if self._table.is_small else "merge"), same_row, how).drop(key)
+        return keyed.join(packed.hint("merge"), same_row, how).drop(key)

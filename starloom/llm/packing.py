@@ -20,6 +20,7 @@ from starloom.llm.batches import cut_bytes, offsets_of, ranges, sliced
 from starloom.llm.bin_completion import complete_bins
 from starloom.llm.columns import text_or_empty
 from starloom.llm.encoding import TOKEN, Encoder
+from starloom.llm.shards import SHARD_KEY, Shards
 from starloom.sources.scratch import stage
 
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
@@ -77,24 +78,26 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and a ``length`` up to the capacity.
 
     The pieces of a sequence lie gapless from offset 0. Sequence ids are arbitrary, but which pieces
-    share a sequence depends neither on row order nor on partitioning: ties in length go by id.
+    share a sequence depends neither on row order nor on partitioning: ties in length go by id. The one
+    exception is a piece that is repeated often enough to crowd a shard, whose copies go by their places.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"))
     is_full = F.col("length") == packing.capacity
     alone = {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     full, partial = pieces.where(is_full).withColumns(alone), pieces.where(~is_full)
-    n_shards = partial.count() // packing.shard_pieces + 1
+    partial = partial.select(F.xxhash64("doc_id", "piece", "length").alias(SHARD_KEY), F.struct("*").alias("row"))
+    shards = Shards.of(partial, F.lit(1), packing.shard_pieces)
+    n_shards = shards.n_shards
 
     def pack(shard: pa.Table) -> pa.Table:
-        """Until its sequence is known, a piece holds the number of its shard as ``sequence_id``."""
-        order = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "piece")]).to_numpy()
-        bins, offsets = (values[np.argsort(order)] for values in _places(shard["length"].to_numpy()[order], packing))
-        sequence_ids = 2 * (bins * n_shards + shard["sequence_id"].to_numpy()) + 1
-        return shard.drop("sequence_id").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    dealt = partial.withColumn("sequence_id", F.pmod(F.hash("doc_id", "piece", "length"), F.lit(n_shards)))
-    shards = dealt.repartitionById(n_shards, "sequence_id").groupBy("sequence_id")
-    return full.union(shards.applyInArrow(pack, full.schema))
+        rows = pa.Table.from_struct_array(shard["row"])
+        order = pc.sort_indices(rows, [(name, "ascending") for name in ("length", "doc_id", "piece")]).to_numpy()
+        bins, offsets = (values[np.argsort(order)] for values in _places(rows["length"].to_numpy()[order], packing))
+        sequence_ids = 2 * (bins * n_shards + shard["shard"].to_numpy()) + 1
+        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+
+    dealt = shards.deal(partial).repartitionById(n_shards, "shard")
+    return full.union(dealt.groupBy("shard").applyInArrow(pack, full.schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: Packing = Packing()) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from starloom.llm.batches import Words, covered, offsets_of, text_slices
 from starloom.llm.columns import WORD, fields, unpacked, unused_name
-from starloom.llm.findings import analysis, keyed_texts, row_key
+from starloom.llm.findings import ROW_KEY, analysis, keyed_texts, row_key
 from starloom.llm.passages import excerpts_of, recurring_passages, windows_of
+from starloom.llm.shards import SHARD_KEY, Shards
 from starloom.operators.lookup import Lookup, attach
 from starloom.sources.scratch import checkpoint, stage
 
@@ -92,20 +93,20 @@ def dedup_substrings(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD
     Repeats within one id stay, so rows that share an id take nothing from each other. A row with a null
     id neither loses words nor makes others lose any. A null text stays null.
     """
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    n_shards = F.lit(n_bytes // shard_bytes + 1)
+    doc_id, row_hash = row_key()
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    keyed = docs.select(F.xxhash64(doc_id, row_hash).alias(SHARD_KEY), doc_id, "text", others)
+    shards = Shards.of(keyed, F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES, shard_bytes)
 
     with analysis(docs.sparkSession):
         excerpts = excerpts_of(keyed_texts(docs).dropna(subset="doc_id"), window)
         passages = Lookup.stored(stage(recurring_passages(excerpts, window)), "hash")
-        dealt = excerpts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "row_hash"), n_shards))
-        wanted = attach(stage(windows_of(dealt, window, "shard").select("shard", "hash")), passages, how="inner")
+        needs = shards.replicate(excerpts.select(F.xxhash64(*ROW_KEY).alias(SHARD_KEY), "text"))
+        wanted = attach(stage(windows_of(needs, window, "shard").select("shard", "hash")), passages, how="inner")
         wanted = checkpoint(wanted.drop("hash").distinct())
 
-    doc_id, row_hash = row_key()
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    shards = docs.select(F.pmod(F.xxhash64(doc_id, row_hash), n_shards).alias("shard"), doc_id, "text", others)
-    schema = StructType([shards.schema["row"]]).add("cuts", StructType.fromDDL(", ".join(map(" ".join, _CUTS.items()))))
-    cut = shards.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_cut_shard, schema)
+    dealt = shards.deal(keyed)
+    schema = StructType([dealt.schema["row"]]).add("cuts", StructType.fromDDL(", ".join(map(" ".join, _CUTS.items()))))
+    cut = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_cut_shard, schema)
     name = unused_name(docs)
     return unpacked(cut.select("row.*", F.col("cuts").alias(name)), name, fields(*_CUTS))

@@ -6,8 +6,9 @@ one block, the usual case, nothing is shuffled at all.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import Words, cut_bytes, ranges, text_bytes, text_slices
 from starloom.llm.columns import once, text_or_empty, unpacked, unused_name
 from starloom.llm.findings import ROW_KEY, Findings, analysis, row_key
-from starloom.llm.suffix_array import SuffixArray
+from starloom.llm.suffix_array import SuffixArray, TooManyMatches
 from starloom.sources.scratch import stage
 
 BLOCK_BYTES = 8 * 1024 * 1024
 SHARD_BYTES = 2 * 1024 * 1024
 
 _ITEM_OVERHEAD_BYTES = 16
+_MATCHES_AT_ONCE = 1 << 19
 
 # Words consist of ASCII letters and digits and of all other scripts. The rest of ASCII separates them.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -50,11 +52,25 @@ class _TestItems:
         owners, self._starts = ranges(self._offsets[:-1], self._offsets[:-1] + n_windows)
         self._widths = np.minimum(words.counts, window)[owners]
 
-    def matches_in(self, shard: pa.Array) -> pa.Array:
-        """``n_words`` and ``matches`` of each text."""
+    def quoted_in(self, shard: pa.Array) -> Iterator[pa.Array]:
+        """Whether each text has a match. This pairs no text with the items that it quotes."""
+        training, offsets = _folded_words(shard).numbered(self._vocabulary)
+        places = SuffixArray(training).occurrences(self._words, self._starts, self._widths)
+        yield pa.array(np.diff(np.searchsorted(np.sort(places), offsets)) > 0)
+
+    def matches_in(self, shard: pa.Array) -> Iterator[pa.Array]:
+        """``n_words`` and ``matches`` of each text. A shard with too many matches to hold is searched in halves."""
+        try:
+            found = [self._matches(shard, _MATCHES_AT_ONCE if len(shard) > 1 else np.inf)]
+        except TooManyMatches:
+            found = chain(self.matches_in(shard[: len(shard) // 2]), self.matches_in(shard[len(shard) // 2 :]))
+        yield from found
+
+    def _matches(self, shard: pa.Array, most: float) -> pa.Array:
         words = _folded_words(shard)
         training, offsets = words.numbered(self._vocabulary)
-        places, test_places, lengths = SuffixArray(training).longest_matches(self._words, self._starts, self._widths)
+        suffixes = SuffixArray(training)
+        places, test_places, lengths = suffixes.longest_matches(self._words, self._starts, self._widths, most)
         docs = np.searchsorted(offsets, places, "right") - 1
         items = np.searchsorted(self._offsets, test_places, "right") - 1
         columns = [places - offsets[docs], lengths, self._ids.take(items), test_places - self._offsets[items]]
@@ -64,18 +80,29 @@ class _TestItems:
         return pa.StructArray.from_arrays([words.counts, lists], ["n_words", "matches"])
 
 
-def _search(items: DataFrame, window: int) -> Column:
-    """The struct of ``n_words`` and ``matches`` of column ``text`` against one block of items."""
+def _by_shard(items: DataFrame, window: int, question: Callable[..., Iterator[pa.Array]], answer_type: str) -> Column:
+    """The answer of one block of items for column ``text``. The ``question`` is a method of ``_TestItems``."""
     block = items.sparkSession.sparkContext.broadcast(items.toArrow())
-    match = f"start long, length long, item_id {items.schema['item_id'].dataType.simpleString()}, item_start long"
 
-    @F.arrow_udf(f"n_words long, matches array<struct<{match}>>")
+    @F.arrow_udf(answer_type)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         test = _TestItems(block.value, window)
         for texts in batches:
-            yield from (test.matches_in(texts[shard]) for shard in text_slices(texts, SHARD_BYTES))
+            for shard in text_slices(texts, SHARD_BYTES):
+                yield from question(test, texts[shard])
+
+    return search(text_or_empty())
 
-    return once(search(text_or_empty()))
+
+def _quotes(items: DataFrame, window: int) -> Column:
+    """Whether column ``text`` has a match in one block of items."""
+    return _by_shard(items, window, _TestItems.quoted_in, "boolean")
+
+
+def _search(items: DataFrame, window: int) -> Column:
+    """The struct of ``n_words`` and ``matches`` of column ``text`` against one block of items."""
+    match = f"start long, length long, item_id {items.schema['item_id'].dataType.simpleString()}, item_start long"
+    return once(_by_shard(items, window, _TestItems.matches_in, f"n_words long, matches array<struct<{match}>>"))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -142,6 +169,16 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds no match, unchanged."""
-    name = unused_name(docs)
-    return _searched(docs, name, benchmark, window, block_bytes).where(F.size(F.col(name)["matches"]) == 0).drop(name)
+    """The rows in which :func:`find_contamination` finds no match, unchanged.
+
+    The search is the same, but matches are not listed item by item. So an instruction that thousands
+    of items share costs no more than any other quotation.
+    """
+    first, *further = _blocks(benchmark, block_bytes)
+    kept = docs.where(~_quotes(first, window))
+    if not further:
+        return kept
+    with analysis(docs.sparkSession):
+        found = (stage(docs.where(_quotes(items, window)).select(*row_key())) for items in further)
+        quoting = Findings(reduce(DataFrame.union, found).distinct())
+    return quoting.removed_from(kept)

@@ -5,7 +5,11 @@ Texts are sequences of word numbers. The number 0 matches nothing and ends every
 
 import numpy as np
 
-from starloom.llm.batches import offsets_of, ranges
+from starloom.llm.batches import covered, offsets_of, ranges
+
+
+class TooManyMatches(Exception):
+    """A search has more matches than its caller is prepared to hold at once."""
 
 
 def sorted_suffixes(words: np.ndarray) -> np.ndarray:
@@ -53,12 +57,19 @@ class SuffixArray:
             alive = alive[(low[alive] < high[alive]) & (depth < widths[alive])]
         return low, high
 
-    def longest_matches(self, test: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def occurrences(self, test: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The places at which any test window begins, each once, however many test texts share the window."""
+        return self._order[covered(*self._search(test, starts, widths), len(self._order))]
+
+    def longest_matches(
+        self, test: np.ndarray, starts: np.ndarray, widths: np.ndarray, most: float = np.inf
+    ) -> tuple[np.ndarray, ...]:
         """``place in training, place in test, length`` of every match that holds a window and cannot be extended.
 
         The windows begin at ``starts``; those of one test text have one width and leave none out. Only
         the first and last window of each match are paired with an occurrence, so repetitive text on
-        both sides costs the sum of their lengths and not the product.
+        both sides costs the sum of their lengths and not the product. Matches are counted before they
+        are listed, and more than ``most`` raise :class:`TooManyMatches`.
         """
         low, high = self._search(test, starts, widths)
         found = low < high
@@ -74,7 +85,10 @@ class SuffixArray:
             by_key = np.argsort(keys)
             same = kinds * n_symbols + np.where(test_words == 0, n_symbols - 1, test_words)
             same_from, same_to = (np.searchsorted(keys[by_key], same, side) for side in ("left", "right"))
-            halves, others = ranges(np.append(bounds[kinds], same_to), np.append(same_from, bounds[kinds + 1]))
+            firsts, ends = np.append(bounds[kinds], same_to), np.append(same_from, bounds[kinds + 1])
+            if (ends - firsts).sum() > most:
+                raise TooManyMatches
+            halves, others = ranges(firsts, ends)
             windows, at = np.tile(np.arange(len(starts)), 2)[halves], places[by_key[others]]
             along = np.lexsort((at, at - starts[windows]))
             return windows[along], at[along]

@@ -6,9 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from starloom.llm import jobs
-from starloom.llm.decontamination import find_contamination
-from starloom.llm.suffix_array import sorted_suffixes
+from starloom.llm import decontamination, jobs
+from starloom.llm.decontamination import drop_contaminated, find_contamination
+from starloom.llm.suffix_array import SuffixArray, TooManyMatches, sorted_suffixes
 from starloom.sources.tables import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import benchmark_hits, folded_words
@@ -59,6 +59,27 @@ def test_matches_in_repetitive_text_are_all_the_longest_ones(spark, block_bytes)
         assert sorted(map(tuple, row.matches), key=repr) == sorted(expected, key=repr)
         assert row.longest_match == max((length for _, length, _, _ in expected), default=0)
         assert row.n_hit == len({start + step for start, length, _, _ in expected for step in range(length)})
+    clean = drop_contaminated(documents(spark, rows), benchmark, 4, block_bytes)
+    assert_same_rows(clean, [(row.doc_id, row.text) for row in found if not row.matches])
+
+
+def test_an_instruction_that_all_items_share_is_found_in_portions_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MATCHES_AT_ONCE", 50)
+    items = [(number, f"answer the question q{number}") for number in range(40)]
+    rows = [(number, "please answer the question now " * (number % 3)) for number in range(90)] + [(None, None)]
+    docs, benchmark = documents(spark, rows).coalesce(1), small_table(spark, items, "item_id long, text string")
+    found = find_contamination(docs, benchmark, window=3).collect()
+    expected = [(doc_id, 40 * (text or "").count("answer")) for doc_id, text in rows]
+    assert_same_rows([(row.doc_id, len(set(row.matches))) for row in found], expected)
+    assert_same_rows(drop_contaminated(docs, benchmark, window=3), [row for row in rows if not row[1]])
+
+
+def test_a_window_that_many_texts_share_on_both_sides_is_located_without_pairing_them():
+    words, starts = np.tile([1, 2, 0], 100_000), np.arange(0, 300_000, 3)
+    suffixes, widths = SuffixArray(words), np.full(len(starts), 2)
+    assert np.array_equal(np.sort(suffixes.occurrences(words, starts, widths)), starts)
+    with pytest.raises(TooManyMatches):
+        suffixes.longest_matches(words, starts, widths, most=10**6)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

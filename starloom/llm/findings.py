@@ -4,7 +4,7 @@ A row is known by its id together with a hash of its content. So rows whose id i
 still get their own findings, and are neither lost nor multiplied.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +26,9 @@ def analysis(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def row_key(content: Sequence[str] = ("text",)) -> list[Column]:
+def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("row_hash")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row_hash")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -43,9 +43,8 @@ class Findings:
     text as evenly as any other rows.
     """
 
-    def __init__(self, rows: DataFrame, content: Sequence[str] = ("text",)) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         self._rows = checkpoint(rows)
-        self._content = content
 
     def added_to(self, docs: DataFrame, columns: NewColumns) -> DataFrame:
         """``docs`` with ``columns`` of each row's finding, a struct that is null if there is none."""
@@ -62,7 +61,7 @@ class Findings:
     def _join(self, docs: DataFrame, how: str) -> DataFrame:
         # The key is a column of its own, so a text that nothing else needs is dropped before the shuffle.
         found, key = unused_name(docs), unused_name(docs, "_key")
-        keyed = docs.withColumn(key, F.struct(*row_key(self._content)))
+        keyed = docs.withColumn(key, F.struct(*row_key()))
         packed = self._rows.select(F.struct("*").alias(found))
         same_row = [F.col(key)[part].eqNullSafe(F.col(found)[part]) for part in ROW_KEY]
         return keyed.join(packed.hint("merge"), same_row, how).drop(key)

@@ -7,6 +7,8 @@ binomial (Clopper-Pearson) upper bound on its share of rejected good documents i
 Two corrections cover the many tests. Strata share the error probability equally (Bonferroni). Steps
 are nested, so certifying them in turn is fixed-sequence testing and costs nothing more. Any certified
 step may therefore be chosen (Bates et al., 2021; Angelopoulos et al., "Learn then Test", 2021).
+
+Only the measures of the holdout are shuffled. Every text is then judged where it is read.
 """
 
 from collections.abc import Sequence
@@ -15,17 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import WORD, fields, once, text_or_empty
-from starloom.llm.findings import ROW_KEY, Findings, analysis, row_key
+from starloom.llm.columns import WORD, fields, once, text_or_empty, unpacked, unused_name
+from starloom.llm.findings import ROW_KEY, analysis, row_key
 from starloom.operators.lookup import Lookup, attach
-from starloom.sources.scratch import checkpoint, stage
+from starloom.sources.scratch import checkpoint
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_word_lines")
 
+_VERDICT = (*MEASURES, "base_failed", "kept", "failed_rules", "risk_bound")
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
 _BISECTIONS = 40
 
+# The bitmap of labelled ids has this many 64-bit cells, half a megabyte, however many labels there are.
+_BITMAP_CELLS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -93,21 +99,21 @@ def _n_repeat_words(windows: Column) -> Column:
 
 
 def measure(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """``doc_id, row_hash, stratum``, the ``MEASURES`` and ``base_failed`` of every row, without a shuffle."""
+    """Every ``row`` with its ``doc_id, row_hash, stratum``, the ``MEASURES`` and ``base_failed``."""
     words, lines = F.col("words"), F.col("lines")
     split = (
-        docs.select(*row_key(["text", policy.stratum]), policy.stratum, text_or_empty())
-        .toDF(*ROW_KEY, "stratum", "text")
+        docs.select(F.struct("*"), *row_key(), policy.stratum, text_or_empty())
+        .toDF("row", *ROW_KEY, "stratum", "text")
         .withColumn("words", once(F.regexp_extract_all("text", F.lit(WORD), 0)))
         .withColumn("n_words", F.size(words))
         .withColumn("word_chars", F.length(F.concat_ws("", words)))
         .withColumn("n_symbols", F.regexp_count("text", F.lit(_SYMBOL)))
         .withColumn("windows", once(_sorted_windows(words)))
-        .withColumn("n_repeat_words", _n_repeat_words(F.col("windows")))
+        .withColumn("n_repeat_words", once(_n_repeat_words(F.col("windows"))))
         .withColumn("lines", once(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))))
         .withColumns({"n_word_lines": F.size(lines), "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines))})
     )
-    measured = split.select(*ROW_KEY, "stratum", *(F.col(name).cast("long") for name in MEASURES))
+    measured = split.select("row", *ROW_KEY, "stratum", *(F.col(name).cast("long") for name in MEASURES))
     repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < policy.min_words) | repetitive)
 
@@ -125,6 +131,18 @@ def binomial_upper_bound(n_events: Column, n_trials: Column, error: float) -> Co
     return F.when(n_events < n_trials, low + 0.5**_BISECTIONS).otherwise(1.0)
 
 
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled rows and a few others, found without a shuffle by a bitmap of hashed ids.
+
+    Millions of labels fill the bitmap. That costs time in measuring, but changes no result.
+    """
+    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
+    cell, bit = F.pmod(F.shiftright(id_hash, 6), F.lit(_BITMAP_CELLS)), F.pmod(id_hash, F.lit(64)).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = labels.groupBy(cell.alias("_cell")).agg(marks.alias("_marks"))
+    return docs.join(F.broadcast(bitmap), (cell == F.col("_cell")) & (F.getbit("_marks", bit) == 1), "left_semi")
+
+
 def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts that pass the base rules. Copies are no independent trials and count once."""
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -161,19 +179,32 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
     return chosen.select("stratum", cutoffs.alias("cutoffs"), *evidence)
 
 
-def apply_cutoffs(measured: DataFrame, calibration: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Add ``risk_bound``, ``failed_rules`` and ``kept``. A stratum without cutoffs has only the base rules."""
-    cutoffs = Lookup.computed(calibration.select("stratum", "cutoffs", "risk_bound"), "stratum")
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+    """The table of :func:`calibrate` for all labelled documents. It can be stored and applied to later ones."""
+    with analysis(docs.sparkSession):
+        candidates = _possibly_labelled(docs.select("doc_id", "text", policy.stratum), labels)
+        return checkpoint(calibrate(measure(candidates, policy).drop("row").distinct(), labels, policy))
+
+
+def _verdicts(docs: DataFrame, calibration: DataFrame, policy: QualityPolicy) -> DataFrame:
+    cutoffs = Lookup.stored(calibration.select("stratum", "cutoffs", "risk_bound"), "stratum")
+    strata = docs.select(F.col(policy.stratum).alias("stratum"))
     failures = (F.when(rule.fails(F.col("cutoffs")[rule.name]), rule.name) for rule in policy.rules)
-    judged = attach(measured, cutoffs, null_safe=True).withColumn("failed_rules", F.array_compact(F.array(*failures)))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("cutoffs")
+    return (
+        attach(measure(docs, policy), cutoffs, null_safe=True, base=strata)
+        .withColumn("failed_rules", F.array_compact(F.array(*failures)))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    )
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, policy: QualityPolicy, wanted: Column) -> Findings:
-    with analysis(docs.sparkSession):
-        measured = stage(measure(docs, policy).distinct())
-        judged = apply_cutoffs(measured, calibrate(measured, labels, policy), policy)
-        return Findings(judged.where(wanted), content=["text", policy.stratum])
+def apply_cutoffs(docs: DataFrame, calibration: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+    """The columns of :func:`judge_quality`, by cutoffs that :func:`fit_cutoffs` found under the same policy.
+
+    The guarantee holds for documents that are drawn like the labelled ones.
+    """
+    name = unused_name(docs)
+    judged = _verdicts(docs, calibration, policy).select("row.*", F.struct(*_VERDICT).alias(name))
+    return unpacked(judged, name, fields(*_VERDICT))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
@@ -182,11 +213,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Labels with a null are ignored,
     and conflicting ones count as good. Null is a stratum like any other. Where labels are too few to
     certify a step, ``risk_bound`` is null and only the base rules reject. A null text has no words.
+    Every row is judged by its own text and stratum, even if its id is null or repeated.
     """
-    added = fields(*MEASURES, "base_failed", "kept", "failed_rules", "risk_bound")
-    return _verdicts(docs, labels, policy, F.lit(True)).added_to(docs, added)
+    return apply_cutoffs(docs, fit_cutoffs(docs, labels, policy), policy)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged."""
-    return _verdicts(docs, labels, policy, ~F.col("kept")).removed_from(docs)
+    return _verdicts(docs, fit_cutoffs(docs, labels, policy), policy).where("kept").select("row.*")

@@ -115,7 +115,7 @@ def fingerprint_links(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visits in tree.visits(batch["fingerprint"].to_numpy(), reach):
-                yield pa.record_batch(list(visits), ["fingerprint", "shard", "visiting"])
+                yield pa.record_batch(list(visits), ["fingerprint", "shard", "visiting", "free_bits"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The members of the shard come first and are indexed. Its visitors only stream past."""
@@ -127,11 +127,14 @@ def fingerprint_links(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
                 first_visitors.append(batch[n_members:])
                 break
         index = HammingIndex(np.concatenate(members))
-        across = (index.pairs_with(batch["fingerprint"].to_numpy(), reach) for batch in chain(first_visitors, batches))
+        across = (
+            index.pairs_with(batch["fingerprint"].to_numpy(), batch["free_bits"].to_numpy(), reach)
+            for batch in chain(first_visitors, batches)
+        )
         for links in _forests(chain(index.pairs_within(reach), chain.from_iterable(across))):
             yield pa.record_batch(list(links), ["fingerprint", "linked"])
 
-    dealt = distinct.mapInArrow(deal, "fingerprint long, shard int, visiting boolean")
+    dealt = distinct.mapInArrow(deal, "fingerprint long, shard int, visiting boolean, free_bits long")
     shards = dealt.repartitionById(tree.n_leaves, "shard").sortWithinPartitions("visiting", "fingerprint")
     return shards.mapInArrow(search, "fingerprint long, linked long")
 

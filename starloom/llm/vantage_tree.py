@@ -1,6 +1,7 @@
 """Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, 1993)."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -8,14 +9,28 @@ from starloom.llm.batches import offsets_of, portions, ranges
 
 _N_DISTANCES = 65
 _LEAF_SIZE = 8
+_ALL_BITS = -1
 
 # A search advances at most this many paths or comparisons at once, however dense the fingerprints are.
 _STEP_SIZE = 1 << 15
 
 
+def _n_set(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits.view(np.uint64)).view(np.int8)
+
+
 def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The number of bits in which signed 64-bit fingerprints differ."""
-    return np.bitwise_count((left ^ right).view(np.uint64)).view(np.int8)
+    return _n_set(left ^ right)
+
+
+class Visits(NamedTuple):
+    """Points at nodes of a tree, at home or ``visiting``. Their neighbours there differ in ``free_bits`` only."""
+
+    points: np.ndarray
+    nodes: np.ndarray
+    visiting: np.ndarray
+    free_bits: np.ndarray
 
 
 class VantageTree:
@@ -42,27 +57,45 @@ class VantageTree:
             nodes = 2 * nodes + (distance(points, self._centres[nodes]) > self._radii[nodes])
         return nodes - self.n_leaves
 
-    def visits(self, points: np.ndarray, reach: int, visiting: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks of ``point, leaf, is visiting``: each point's home, and the leaves it must search besides.
+    def _descend(self, visits: Visits, reach: int) -> Visits:
+        """Every point on its own side of its node's boundary, and on the other if a neighbour can lie there.
 
-        By the triangle inequality, only a point within ``reach`` of a boundary can have a neighbour
-        beyond it. One of two neighbours must cross, so a point leaves its home path only inwards.
-        From then on it is a visitor and crosses both ways. Each pair thus meets in exactly one leaf.
+        By the triangle inequality, that takes a point within ``reach`` of the boundary. A detour costs two
+        bits. Where the bound leaves no room for one, all bits in which the neighbour differs lead across.
+        So a crossing halves the free bits, and a path ends after about six, however deep the tree is.
+        """
+        points, nodes, visiting, free_bits = visits
+        differing = points ^ self._centres[nodes]
+        beyond = _n_set(differing) - self._radii[nodes]
+        outside, gaps = beyond > 0, np.maximum(beyond, 1 - beyond)
+        sides = 2 * nodes + outside
+
+        near = np.flatnonzero((gaps <= reach) & (outside | visiting))
+        leading_across = free_bits[near] & np.where(outside[near], differing[near], ~differing[near])
+        narrowed = np.where(gaps[near] + 2 > reach, leading_across, free_bits[near])
+        possible = _n_set(leading_across) >= gaps[near]
+        crossing = near[possible]
+        crossed = points[crossing], sides[crossing] ^ 1, np.ones(len(crossing), bool), narrowed[possible]
+        return Visits(*map(np.concatenate, zip((points, sides, visiting, free_bits), crossed)))
+
+    def visits(self, points: np.ndarray, reach: int, free_bits: np.ndarray | None = None) -> Iterator[Visits]:
+        """In blocks, each point at its home leaf and at the leaves it must search besides, numbered from 0.
+
+        One of two neighbours must cross the boundary between them, so a point leaves its home path only
+        inwards. From then on it is a visitor and crosses both ways. Each pair thus meets in exactly one
+        leaf. Points that bring ``free_bits`` from a tree above this one are visitors from the start.
         """
-        waiting = [(0, points, np.ones(len(points), np.int32), np.full(len(points), visiting))]
+        visiting = np.full(len(points), free_bits is not None)
+        free_bits = np.full(len(points), _ALL_BITS) if free_bits is None else free_bits
+        waiting = [(0, Visits(points, np.ones(len(points), np.int32), visiting, free_bits))]
         while waiting:
-            level, points, nodes, away = waiting.pop()
+            level, visits = waiting.pop()
             if level == self.depth:
-                yield points, nodes - self.n_leaves, away
+                yield visits._replace(nodes=visits.nodes - self.n_leaves)
                 continue
-            beyond = distance(points, self._centres[nodes]) - self._radii[nodes]
-            inner = np.flatnonzero(beyond <= reach)
-            outer = np.flatnonzero((beyond > 0) | (away & (beyond > -reach)))
-            points = np.concatenate([points[inner], points[outer]])
-            nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
-            away = np.concatenate([(away | (beyond > 0))[inner], away[outer]])
-            blocks = (np.array_split(paths, len(points) // _STEP_SIZE + 1) for paths in (points, nodes, away))
-            waiting.extend([(level + 1, *block) for block in zip(*blocks)])
+            below = self._descend(visits, reach)
+            blocks = (np.array_split(column, len(column) // _STEP_SIZE + 1) for column in below)
+            waiting.extend([(level + 1, Visits(*block)) for block in zip(*blocks)])
 
 
 class HammingIndex:
@@ -76,14 +109,14 @@ class HammingIndex:
 
     def pairs_within(self, reach: int) -> Iterator[np.ndarray]:
         """Blocks of the pairs of members that differ in at most ``reach`` bits, each pair once, as two rows."""
-        return self._search(self._members, reach, visiting=False)
+        return self._search(self._tree.visits(self._members, reach), reach)
 
-    def pairs_with(self, visitors: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-        """Likewise, the pairs of a visitor and a member."""
-        return self._search(visitors, reach, visiting=True)
+    def pairs_with(self, visitors: np.ndarray, free_bits: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+        """Likewise, the pairs of a member and a visitor, which comes with the ``free_bits`` of its way here."""
+        return self._search(self._tree.visits(visitors, reach, free_bits), reach)
 
-    def _search(self, queries: np.ndarray, reach: int, visiting: bool) -> Iterator[np.ndarray]:
-        for points, leaves, away in self._tree.visits(queries, reach, visiting):
+    def _search(self, visits: Iterator[Visits], reach: int) -> Iterator[np.ndarray]:
+        for points, leaves, away, _ in visits:
             starts, ends = self._offsets[leaves], self._offsets[leaves + 1]
             for part in portions(ends - starts, _STEP_SIZE):
                 paths, slots = ranges(starts[part], ends[part])

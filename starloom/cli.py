@@ -12,7 +12,7 @@ from starloom.operators.loading import load_archives, load_movie_files, load_rat
 from starloom.plans import bias_models, exploration, factor_models, holdouts, ingestion, preparation, streams, studies
 from starloom.session import build_session
 from starloom.sources.folders import child
-from starloom.sources.store import TableStore, changing
+from starloom.sources.store import TableStore, changing, merge_small_files
 from starloom.sources.text_files import read_lines
 from starloom.study import StudySettings, run_study, run_text_study, summary
 
@@ -85,6 +85,13 @@ def _load(options: argparse.Namespace) -> None:
         _print_sizes(load_rating_lines(read_lines(spark, options.source), options.output))
 
 
+def _merge_files(options: argparse.Namespace) -> None:
+    store = merge_small_files(build_session(options.master), options.folder)
+    if not store.version:
+        raise SystemExit(f"{options.folder} holds no stored tables")
+    _print_sizes(store)
+
+
 def _show(options: argparse.Namespace) -> None:
     store = TableStore(build_session(options.master), options.folder)
     if not store.version:
@@ -126,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="folder of the delivered files")
     load.add_argument("output")
 
+    merge = command("merge-files", _merge_files, "merge the small files that appended batches left in a folder")
+    merge.add_argument("folder")
+
     show = command("show", _show, "list the tables that a job stored in a folder, or print one")
     show.add_argument("folder")
     show.add_argument("table", nargs="?")

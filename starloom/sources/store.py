@@ -13,6 +13,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.session import concurrently
@@ -23,8 +24,8 @@ _log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
 
-# Appended parts are rewritten as one once together they are this many times the size of their oldest.
-_COMPACTION_FACTOR = 4
+# Merging a table's parts aims at files of this size.
+_FILE_BYTES = 128 * 1024 * 1024
 
 # The column that says into which subfolder a row is written.
 _FOLDER = "_folder"
@@ -49,16 +50,6 @@ def _latest_version(folder: Folder) -> int:
     return version
 
 
-def _due_for_compaction(parts: Mapping[str, int]) -> list[str]:
-    """The newest parts that are worth rewriting as one. This keeps the number of parts logarithmic."""
-    remaining = sum(parts.values())
-    for index, size in enumerate(parts.values()):
-        if remaining >= _COMPACTION_FACTOR * size:
-            return list(parts)[index:]
-        remaining -= size
-    return []
-
-
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
@@ -83,6 +74,11 @@ class TableStore:
         """The tables that this version holds."""
         return sorted(self._tables)
 
+    @property
+    def fragmented(self) -> list[str]:
+        """The tables that appends have left in several parts."""
+        return [name for name in self.names if self._tables[name].get("appended") and self.n_parts(name) > 1]
+
     def note(self, name: str) -> Any:
         """A note that must have been committed."""
         if name not in self.notes:
@@ -136,16 +132,24 @@ class Change(TableStore):
         self._list(name, rows, kept, written.values())
 
     def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> None:
-        """Add ``rows`` as a new part, which takes in the newest parts once those have grown numerous.
+        """Add ``rows`` as a new part. Earlier parts are neither read nor rewritten; see :func:`merge_small_files`.
 
         With ``sort_by`` the part is sorted, so that a filter on that column skips most of it.
         """
-        parts = self._parts(name)
-        absorbed = _due_for_compaction(parts)
-        if absorbed:
-            rows = self._scan(name, absorbed).unionByName(rows)
-        kept = {part: size for part, size in parts.items() if part not in absorbed}
-        self._write(name, rows.orderBy(sort_by) if sort_by else rows, kept)
+        self._write(name, rows.orderBy(sort_by) if sort_by else rows, self._parts(name))
+        self._tables[name] |= {"appended": True, "sort_by": sort_by}
+
+    def merge_parts(self, name: str) -> None:
+        """Rewrite an appended table as one part of large files, sorted as its parts were."""
+        rows, sort_by = self.read(name), self._tables[name]["sort_by"]
+        n_files = self.n_bytes(name) // _FILE_BYTES + 1
+        if sort_by:
+            # The hash lets the rows of a frequent value span several files.
+            row_hash = F.xxhash64(*map(_quoted, rows.columns))
+            rows = rows.repartitionByRange(n_files, sort_by, row_hash).sortWithinPartitions(sort_by)
+        else:
+            rows = rows.repartition(n_files)
+        self.replace(name, rows)
 
     def sort_into(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass. ``table`` names each row's table, which has its own ``columns``."""
@@ -191,3 +195,12 @@ def changing(spark: SparkSession, path: str) -> Iterator[Change]:
     with temporary_tables(spark):
         yield change
         change.commit()
+
+
+def merge_small_files(spark: SparkSession, path: str) -> TableStore:
+    """Publish a version in which each appended table is one part. Run it while nothing else writes to the folder."""
+    change = Change(spark, path)
+    if names := change.fragmented:
+        concurrently(spark, [partial(change.merge_parts, name) for name in names])
+        change.commit()
+    return TableStore(spark, path)

@@ -4,11 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.cli import jobs
+from starloom.cli import jobs, main
 from starloom.operators import upserts
 from starloom.operators.upserts import Catalogue, CurrentRatings, KeyedTable, in_batches
 from starloom.plans import ingestion_sql
-from starloom.sources import scratch
+from starloom.sources import scratch, store
 from starloom.sources.store import Change, IncompleteTableError, TableStore, changing
 from starloom.sources.tables import read_table, small_table
 from tests.helpers import assert_same_rows, run_sql, staged_tables
@@ -39,13 +39,38 @@ def test_a_table_that_lost_files_is_refused(spark, tmp_path):
         TableStore(spark, tmp_path).read("numbers")
 
 
-def test_many_appends_leave_few_parts_and_all_rows(spark, tmp_path):
+def test_appends_rewrite_nothing_and_merging_leaves_one_part_and_all_rows(spark, tmp_path):
+    files = set()
     for number in range(14):
         with changing(spark, tmp_path) as change:
             change.append("numbers", spark.range(number * 1000, (number + 1) * 1000, 1, 1))
+        files |= set(change.read("numbers").inputFiles())
     current = TableStore(spark, tmp_path)
-    assert current.version == 14 and current.n_parts("numbers") < 7
-    assert_same_rows(current.read("numbers"), spark.range(14_000))
+    assert current.version == current.n_parts("numbers") == 14
+    assert set(current.read("numbers").inputFiles()) == files
+    for _ in range(2):
+        main(["merge-files", str(tmp_path)])
+    merged = TableStore(spark, tmp_path)
+    assert (merged.version, merged.n_parts("numbers"), len(merged.read("numbers").inputFiles())) == (15, 1, 1)
+    for version in (current, merged):
+        assert_same_rows(version.read("numbers"), spark.range(14_000))
+
+
+def test_merging_keeps_the_sort_order_the_buckets_and_the_notes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_FILE_BYTES", 4000)
+    batch = spark.range(1000).selectExpr("id % 7 AS key", "id AS n")
+    for _ in range(2):
+        with changing(spark, tmp_path) as change:
+            change.append("sorted", batch, sort_by="key")
+            change.replace_buckets("keyed", batch, batch["key"], range(7))
+            change.notes["batch_id"] = 1
+    merged = store.merge_small_files(spark, tmp_path)
+    files = sorted(merged.read("sorted").inputFiles())
+    keys = [row.key for file in files for row in spark.read.parquet(file).collect()]
+    assert merged.n_parts("sorted") == 1 < len(files) and keys == sorted(keys)
+    assert_same_rows(merged.read("sorted"), batch.union(batch))
+    assert set(merged.read("keyed").inputFiles()) == set(change.read("keyed").inputFiles())
+    assert merged.notes == {"batch_id": 1}
 
 
 def _upserted(spark, folder, batch: list[tuple]):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.models.bias import DEFAULT_PENALTIES, BiasModel, Penalties, fit_effect
 from starloom.operators.lookup import Facts, Lookup
 from starloom.session import on_all_cores
-from starloom.sources.scratch import checkpoint
+from starloom.sources.scratch import RollingCheckpoint
 from starloom.sources.tables import PAIR
 
 _log = logging.getLogger(__name__)
@@ -37,9 +37,10 @@ def fit_jointly(
             residual = F.col("rating") - start.estimate(other_effect)
             return fit_effect(facts.joined_to(other.select(other_effect)), side, residual, penalty)
 
+        movie_state, user_state = RollingCheckpoint(), RollingCheckpoint()
         while True:
             before = movies.select(before="b_movie").rows
-            refitted = checkpoint(refit("movie", penalties.movie, users, "b_user").join(before, "movie_id"))
+            refitted = movie_state.advance(refit("movie", penalties.movie, users, "b_user").join(before, "movie_id"))
             movies = replace(movies, rows=refitted.drop("before"))
             move = F.col("b_movie") - F.col("before")
             largest_move, drift = refitted.agg(F.max(F.abs(move)), F.sum(move * F.col("n_ratings"))).first()
@@ -49,4 +50,4 @@ def fit_jointly(
             _log.info("movie effects still move by up to %.4f", largest_move)
             jump = drift / stiffness if stiffness else 0.0
             movies = movies.select("n_ratings", b_movie=F.col("b_movie") + jump)
-            users = replace(users, rows=checkpoint(refit("user", penalties.user, movies, "b_movie")))
+            users = replace(users, rows=user_state.advance(refit("user", penalties.user, movies, "b_movie")))

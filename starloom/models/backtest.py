@@ -12,9 +12,9 @@ from starloom.functions.dates import calendar_year
 from starloom.models.bias import DEFAULT_PENALTIES, Penalties
 from starloom.models.evaluation import trial_rmse
 from starloom.models.trials import user_sums
-from starloom.operators.lookup import Lookup, attach
+from starloom.operators.grouping import KeyShare, by_key
+from starloom.operators.lookup import Lookup
 from starloom.operators.summaries import moments
-from starloom.session import on_all_cores
 from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import PAIR, small_table
 
@@ -64,16 +64,18 @@ def backtest_by_year(ratings: DataFrame, penalties: Penalties = DEFAULT_PENALTIE
     history = F.sort_array(F.collect_list(F.struct("year", "n_so_far", "sum_so_far")))
     histories = totals.groupBy("movie_id").agg(history["year"], history["n_so_far"], history["sum_so_far"])
     movies = Lookup.computed(histories.toDF("movie_id", "movie_years", "movie_counts", "movie_sums"), "movie_id")
-    user_years = rows.select("user_id", "year").distinct()
-    active = user_years.groupBy("user_id").agg(F.collect_list("year").alias("user_years"))
-    returning = Lookup.computed(active.where(F.size("user_years") > 1), "user_id")
 
-    training = attach(on_all_cores(rows), returning, movies, how="inner").withColumn("target", F.explode("user_years"))
-    training = _as_of_target(training.where(F.col("year") < F.col("target")), fits)
-    users = training.groupBy("user_id", "target").agg(*user_sums("rating", [penalties.movie]))
-    tested = rows.withColumnRenamed("year", "target")
-    trials = _as_of_target(attach(tested, Lookup.computed(users, "user_id", "target"), movies, how="inner"), fits)
+    def trials_of(users: KeyShare) -> DataFrame:
+        # With the nulls dropped here, training and tested rows have the same input and share its shuffle.
+        rated = users.attach(rows.where(F.isnotnull("user_id") & F.isnotnull("year")), movies)
+        user_years = users.of(rows.select("user_id", "year")).distinct()
+        active = user_years.groupBy("user_id").agg(F.collect_list("year").alias("user_years"))
+        returning = users.join(rated, active.where(F.size("user_years") > 1))
+        training = returning.withColumn("target", F.explode("user_years")).where(F.col("year") < F.col("target"))
+        sums = _as_of_target(training, fits).groupBy("user_id", "target").agg(*user_sums("rating", [penalties.movie]))
+        return _as_of_target(users.join(rated.withColumnRenamed("year", "target"), sums, "target"), fits)
 
+    trials = by_key(rows, "user_id", trials_of)
     scores = trials.groupBy("target").agg(F.count("*").alias("n_scored"), trial_rmse(penalties, 0).alias("rmse"))
     n_missing = (F.col("n_rows") - F.col("n_scored")).alias("n_missing")
     years = fits.join(scores, "target", "left").fillna({"n_scored": 0})

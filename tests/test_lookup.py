@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.operators.lookup import BROADCAST_LIMIT_SETTING, Facts, Lookup, attach
 from starloom.operators.salting import Salting
 from starloom.session import setting
 from starloom.sources.tables import small_table
 from tests.helpers import assert_same_rows, failing_once, plan_of
+from tests.usage import long_tailed_log, shuffled_bytes
 
 N_FACTS = 24_000
 
@@ -103,3 +105,23 @@ def test_large_lookups_with_one_key_shuffle_the_facts_once(spark, facts, table,
 def test_frequent_keys_are_counted_on_the_base_table_without_running_the_facts(facts, table, no_broadcasts):
     never_run = facts.where(F.raise_error("this failure is made up for the test").isNull())
     assert "_salt" in plan_of(attach(never_run, Lookup.stored(table, "key"), base=facts))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_partly_broadcast_lookup_equals_a_plain_join(spark, facts, table, monkeypatch, how):
+    monkeypatch.setattr(session, "TASK_ROWS", 2000)
+    with setting(spark, BROADCAST_LIMIT_SETTING, "1000"):
+        joined = attach(facts, Lookup.stored(table, "key"), how=how)
+        assert "BroadcastHashJoin" in plan_of(joined) and "_salt" in plan_of(joined)
+        assert_same_rows(joined, facts.join(table, "key", how))
+
+
+def test_the_facts_of_frequent_keys_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20_000)
+    log, movies = long_tailed_log(spark, 100_000), Lookup.stored(spark.range(2000).toDF("movie_id"), "movie_id")
+
+    def shuffled(limit: int) -> int:
+        with setting(spark, BROADCAST_LIMIT_SETTING, str(limit)):
+            return shuffled_bytes(spark, lambda: attach(log, movies.select(double=2 * F.col("movie_id"))).toArrow())
+
+    assert shuffled(30_000) < 0.5 * shuffled(-1)

@@ -1,8 +1,7 @@
 """Stored tables that are kept current from deliveries. Repeating a delivery changes no stored value."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -21,23 +20,26 @@ from starloom.sources.text_files import sort_movie_lines
 MIN_BUCKETS = 8
 BUCKET_BYTES = 256 * 1024 * 1024
 
+# A bucket is merged in slices of about this stored size, each by one task and into one file.
+_SLICE_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of ``keys``, which are never null.
 
-    ``combine`` reduces rows to one per key, and must give the same whether applied at once or in
-    steps. The rows lie in buckets by a hash of their key, and a batch rewrites those that it touches.
+    ``combine`` reduces rows to one per value of the given columns, and must give the same whether applied at
+    once or in steps. The rows lie in buckets by a hash of their key, and a batch rewrites those that it touches.
     """
 
     name: str
     keys: tuple[str, ...]
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
 
     @classmethod
     def of_sums(cls, name: str, key: str) -> Self:
         """A table in which batches add up."""
-        return cls(name, (key,), partial(added_up, key=key))
+        return cls(name, (key,), lambda rows, keys: added_up(rows, *keys))
 
     def _n_buckets(self, store: TableStore) -> int:
         return store.notes.get(f"buckets of {self.name}", MIN_BUCKETS)
@@ -51,14 +53,18 @@ class KeyedTable:
     def upsert(self, change: Change, batch: DataFrame) -> None:
         """Merge a batch, which is read once, into the table as part of a change."""
         if self.name not in change.names:
-            change.replace_buckets(self.name, self.combine(batch), self._bucket(MIN_BUCKETS), replaced=())
+            change.replace_buckets(self.name, self.combine(batch, self.keys), self._bucket(MIN_BUCKETS), replaced=())
             return
         n_buckets = self._n_buckets(change)
         n_wanted = max(n_buckets, 1 << (change.n_bytes(self.name) // BUCKET_BYTES).bit_length())
         with temporary_tables(change.spark):
-            batch = stage(self.combine(batch))
+            batch = stage(self.combine(batch, self.keys))
             touched = self._touched(batch, n_buckets) if n_wanted == n_buckets else range(n_buckets)
-            merged = self.combine(change.read(self.name, touched).unionByName(batch))
+            rows = change.read(self.name, touched).unionByName(batch)
+            # A slice lies within one bucket, so one shuffle serves both the merge and the write.
+            n_slices = n_wanted * (change.n_bytes(self.name) // n_wanted // _SLICE_BYTES + 1)
+            sliced = rows.withColumn("_slice", self._bucket(n_slices).cast("int")).repartitionById(n_slices, "_slice")
+            merged = self.combine(sliced, (*self.keys, "_slice")).drop("_slice")
             change.replace_buckets(self.name, merged, self._bucket(n_wanted), touched)
         change.notes[f"buckets of {self.name}"] = n_wanted
 
@@ -76,9 +82,9 @@ def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
     return [rows.where(F.col(serial).between(start, end - 1)) for start, end in pairwise(starts)]
 
 
-def _current_per_pair(rows: DataFrame) -> DataFrame:
+def _current_per_pair(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Rows of the log have no event id, so an event wins a tie in time against them.
-    return greatest_per_key(rows, PAIR, ["ts", "event_id", "rating"], F.bool_or("in_log").alias("in_log"))
+    return greatest_per_key(rows, keys, ["ts", "event_id", "rating"], F.bool_or("in_log").alias("in_log"))
 
 
 class CurrentRatings:

@@ -32,7 +32,7 @@ from starloom.streaming.sink import start_updates
 _WEEKS = KeyedTable.of_sums("weeks", "week_date")
 _MOVIES = KeyedTable.of_sums("movies", "movie_id")
 _ERRORS = KeyedTable.of_sums("errors", "week_date")
-_LATEST = KeyedTable("latest", PAIR, partial(greatest_per_key, keys=PAIR, order=["ts", "event_id", "rating"]))
+_LATEST = KeyedTable("latest", PAIR, partial(greatest_per_key, order=["ts", "event_id", "rating"]))
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

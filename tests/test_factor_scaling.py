@@ -2,6 +2,7 @@
 
 from starloom.models import alternating, factorization
 from starloom.models.factorization import RatingMatrix
+from starloom.models.factors import FactorSettings
 from tests.helpers import assert_same_rows
 from tests.usage import checkpoints, long_tailed_log, shuffle_files
 
@@ -16,3 +17,12 @@ def test_narrow_passes_give_the_same_errors_and_leave_nothing_behind(spark, monk
     monkeypatch.setattr(factorization, "_FACTORS_PER_BLOCK", 5000)
     assert_same_rows(matrix.cross_validate((2, 3), (0.1,), iterations=3), together, tolerance=1e-6)
     assert shuffle_files(spark) | checkpoints(spark) <= before
+
+
+def test_a_fit_keeps_its_vectors_alone_and_a_rating_takes_a_few_bytes(spark):
+    matrix = RatingMatrix.of(long_tailed_log(spark), n_blocks=2)
+    for blocks in matrix.blocks.ratings.values():
+        assert sum(len(block.records) for block in blocks.collect()) < 8 * matrix.n_ratings
+    before = checkpoints(spark)
+    model = matrix.fit(FactorSettings(iterations=2))
+    assert len(checkpoints(spark) - before) == len(model.vectors)

@@ -1,7 +1,7 @@
 """The disk space of a factorization depends neither on its iterations nor on the number of fits."""
 
 from starloom.models import alternating, factorization
-from starloom.models.factorization import RatingMatrix
+from starloom.models.factorization import RatingMatrix, factorize
 from starloom.models.factors import FactorSettings
 from tests.helpers import assert_same_rows
 from tests.usage import checkpoints, long_tailed_log, shuffle_files
@@ -26,3 +26,12 @@ def test_a_fit_keeps_its_vectors_alone_and_a_rating_takes_a_few_bytes(spark):
     before = checkpoints(spark)
     model = matrix.fit(FactorSettings(iterations=2))
     assert len(checkpoints(spark) - before) == len(model.vectors)
+
+
+def test_a_model_predicts_after_the_blocks_of_its_ratings_are_gone(spark):
+    log, before = long_tailed_log(spark, 2000), checkpoints(spark)
+    model = factorize(log, FactorSettings(iterations=1))
+    with RatingMatrix.of(log) as matrix:
+        blocks = checkpoints(spark) - before
+    assert len(blocks - checkpoints(spark)) >= len(matrix.blocks.ratings) + len(matrix.blocks.links)
+    assert model.predict(log).dropna().count() == 2000

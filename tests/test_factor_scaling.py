@@ -35,3 +35,17 @@ def test_a_model_predicts_after_the_blocks_of_its_ratings_are_gone(spark):
         blocks = checkpoints(spark) - before
     assert len(blocks - checkpoints(spark)) >= len(matrix.blocks.ratings) + len(matrix.blocks.links)
     assert model.predict(log).dropna().count() == 2000
+
+
+def test_tuning_a_large_matrix_sends_no_more_at_once_than_its_widest_fit(spark, monkeypatch):
+    widths = []
+
+    def errors(blocks, trials, iterations, seed):
+        widths.append(sum(trial.n_factors for trial in trials))
+        return {}
+
+    monkeypatch.setattr(alternating.RatingBlocks, "errors", errors)
+    monkeypatch.setattr(factorization, "_FACTORS_PER_ITERATION", 1000)
+    with RatingMatrix.of(long_tailed_log(spark, 2000), n_blocks=2) as matrix:
+        matrix.cross_validate()
+    assert widths == [20] * 15

@@ -49,3 +49,17 @@ def test_tuning_a_large_matrix_sends_no_more_at_once_than_its_widest_fit(spark,
     with RatingMatrix.of(long_tailed_log(spark, 2000), n_blocks=2) as matrix:
         matrix.cross_validate()
     assert widths == [20] * 15
+
+
+def test_the_shuffles_that_prepared_many_ratings_are_gone_before_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "_LARGE_BLOCK_CELLS", 1000)
+    stage, before, prepared = factorization.stage, shuffle_files(spark), set()
+
+    def watched(rows):
+        staged = stage(rows)
+        prepared.update(shuffle_files(spark) - before)
+        return staged
+
+    monkeypatch.setattr(factorization, "stage", watched)
+    with RatingMatrix.of(long_tailed_log(spark, 2000).repartition(3)):
+        assert not prepared & shuffle_files(spark)

@@ -1,5 +1,7 @@
 """Joins to lookup tables give plain join results, broadcast only what is small, and spread hot keys."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,25 @@ def test_the_facts_of_frequent_keys_are_not_shuffled(spark, monkeypatch):
             return shuffled_bytes(spark, lambda: attach(log, movies.select(double=2 * F.col("movie_id"))).toArrow())
 
     assert shuffled(30_000) < 0.5 * shuffled(-1)
+
+
+def test_broadcast_values_do_not_pass_through_the_shuffle_of_another_lookup(spark):
+    log, users = long_tailed_log(spark), Lookup.stored(spark.range(20_000).toDF("user_id"), "user_id")
+    movies = Lookup.stored(spark.range(2000).selectExpr("id AS movie_id", "sha2(string(id), 256) AS tag"), "movie_id")
+    with setting(spark, BROADCAST_LIMIT_SETTING, str(movies.n_bytes)):
+        users = replace(users, rows=users.rows.hint("merge"))
+        alone = shuffled_bytes(spark, attach(log, users).toArrow)
+        assert 0 < shuffled_bytes(spark, attach(log, movies, users).toArrow) < 1.1 * alone
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_two_partly_broadcast_lookups_equal_plain_joins(spark, monkeypatch, how):
+    monkeypatch.setattr(session, "TASK_ROWS", 5000)
+    log = long_tailed_log(spark).withColumn("user_id", F.expr("nullif(2000 div (user_id + 1), 3)"))
+    movies = spark.range(2, 1500).selectExpr("id AS movie_id", "nullif(id % 5, 0) AS genre")
+    users = spark.range(900).selectExpr("id AS user_id", "array(id) AS tastes")
+    with setting(spark, BROADCAST_LIMIT_SETTING, "4000"):
+        joined = attach(log, Lookup.stored(movies, "movie_id"), Lookup.stored(users, "user_id"), how=how)
+        assert "_late_genre" in plan_of(joined) and "_late_tastes" in plan_of(joined)
+        plain = log.join(movies, "movie_id", how).join(users, "user_id", how)
+        assert_same_rows(*(rows.select(*log.columns, "genre", F.get("tastes", 0)) for rows in (joined, plain)))

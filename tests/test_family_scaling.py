@@ -2,6 +2,9 @@
 
 from starloom.models.trials import BiasFamily
 from starloom.models.tuning import PENALTY_GRID
+from starloom.operators.lookup import BROADCAST_LIMIT_SETTING
+from starloom.session import setting
+from tests.helpers import plan_of
 from tests.usage import long_tailed_log, shuffled_bytes
 
 
@@ -9,3 +12,12 @@ def test_the_shuffle_does_not_grow_with_the_penalties(spark):
     log = long_tailed_log(spark)
     single = shuffled_bytes(spark, lambda: BiasFamily.fit(log, [1.0]))
     assert 0 < shuffled_bytes(spark, lambda: BiasFamily.fit(log, PENALTY_GRID)) < 1.1 * single
+
+
+def test_the_sums_of_untested_users_are_not_sorted(spark):
+    log = long_tailed_log(spark)
+    family, test = BiasFamily.fit(log, PENALTY_GRID), log.where("user_id < 100")
+    with setting(spark, BROADCAST_LIMIT_SETTING, str(family.users.n_bytes // 2)):
+        trials = family.trials(test)
+        assert "_salt" not in plan_of(trials) and "SortMergeJoin" not in plan_of(trials)
+        assert trials.count() == 1000

@@ -147,6 +147,20 @@ def windows_of(excerpts: DataFrame, window: int, *carried: str) -> DataFrame:
     return excerpts.select(*carried, "text").mapInArrow(explode, schema)
 
 
+def distinct_windows(excerpts: DataFrame, window: int) -> DataFrame:
+    """Each window's ``hash`` once per ``shard``, however many of the shard's excerpts hold it."""
+
+    def distinct(shard: pa.Table) -> pa.Table:
+        found = []
+        for batch in sliced(shard.to_batches()):
+            words = Words.of(batch["text"])
+            found.append(_over_runs(_word_hashes(words), window, _chained)[_window_starts(words, window)[1]])
+        hashes = pc.unique(np.concatenate(found).view(np.int64))
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(hashes)), "hash": hashes})
+
+    return excerpts.select("shard", "text").groupBy("shard").applyInArrow(distinct, "shard int, hash long")
+
+
 def recurring_passages(excerpts: DataFrame, window: int) -> DataFrame:
     """Each passage that several documents hold: ``text``, ``first_doc_id`` and the ``hash`` of its first window."""
     counted = (

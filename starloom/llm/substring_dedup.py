@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from starloom.llm.batches import Words, covered, offsets_of, text_slices
 from starloom.llm.columns import WORD, fields, unpacked, unused_name
 from starloom.llm.findings import ROW_KEY, analysis, keyed_texts, row_key
-from starloom.llm.passages import excerpts_of, recurring_passages, windows_of
+from starloom.llm.passages import distinct_windows, excerpts_of, recurring_passages
 from starloom.llm.shards import SHARD_KEY, Shards
 from starloom.operators.lookup import Lookup, attach
 from starloom.sources.scratch import checkpoint, stage
@@ -102,8 +102,7 @@ def dedup_substrings(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD
         excerpts = excerpts_of(keyed_texts(docs).dropna(subset="doc_id"), window)
         passages = Lookup.stored(stage(recurring_passages(excerpts, window)), "hash")
         needs = shards.replicate(excerpts.select(F.xxhash64(*ROW_KEY).alias(SHARD_KEY), "text"))
-        wanted = attach(stage(windows_of(needs, window, "shard").select("shard", "hash")), passages, how="inner")
-        wanted = checkpoint(wanted.drop("hash").distinct())
+        wanted = checkpoint(attach(stage(distinct_windows(needs, window)), passages, how="inner").drop("hash"))
 
     dealt = shards.deal(keyed)
     schema = StructType([dealt.schema["row"]]).add("cuts", StructType.fromDDL(", ".join(map(" ".join, _CUTS.items()))))

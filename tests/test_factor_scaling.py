@@ -1,10 +1,15 @@
 """The disk space of a factorization depends neither on its iterations nor on the number of fits."""
 
+import pytest
+
 from starloom.models import alternating, factorization
 from starloom.models.factorization import RatingMatrix, factorize
-from starloom.models.factors import FactorSettings
-from tests.helpers import assert_same_rows
-from tests.usage import checkpoints, long_tailed_log, shuffle_files
+from starloom.models.factors import FactorModel, FactorSettings, vector_table
+from starloom.plans import factor_models
+from starloom.sources import scratch
+from starloom.sources.tables import read_table
+from tests.helpers import assert_same_rows, plan_of
+from tests.usage import checkpoints, long_tailed_log, shuffle_files, shuffled_bytes
 
 
 def test_narrow_passes_give_the_same_errors_and_leave_nothing_behind(spark, monkeypatch):
@@ -63,3 +68,47 @@ def test_the_shuffles_that_prepared_many_ratings_are_gone_before_the_fit(spark,
     monkeypatch.setattr(factorization, "stage", watched)
     with RatingMatrix.of(long_tailed_log(spark, 2000).repartition(3)):
         assert not prepared & shuffle_files(spark)
+
+
+@pytest.mark.parametrize(
+    ("n_cells", "n_blocks", "n_turns"), [(0, 1, 1), (8_000_000, 80, 1), (80_000_000, 41, 4), (10**10, 5001, 4)]
+)
+def test_every_block_is_in_one_of_a_few_turns(n_cells, n_blocks, n_turns):
+    turns = alternating._turns(n_cells, n_blocks, n_cores=12)
+    assert len(turns) == n_turns
+    assert [block for turn in turns for block in turn][:n_blocks] == list(range(n_blocks))
+
+
+def test_turns_give_the_same_fits_with_far_less_on_disk_at_once(spark, monkeypatch):
+    log = long_tailed_log(spark).selectExpr("if(user_id < 600, 0, user_id) AS user_id", "movie_id", "rating")
+    checkpoint, held = scratch.checkpoint, []
+
+    def measured(rows):
+        kept = []
+        held.append(shuffled_bytes(spark, lambda: kept.append(checkpoint(rows))))
+        return kept[0]
+
+    def fitted():
+        held.clear()
+        with RatingMatrix.of(log, n_blocks=4, n_folds=2) as matrix:
+            before = checkpoints(spark)
+            model = matrix.fit(FactorSettings(iterations=2))
+            most, errors = max(held), matrix.cross_validate((2,), (0.1,), iterations=1)
+            assert len(checkpoints(spark) - before) == len(model.vectors) and all(matrix.blocks.n_split.values())
+        vectors = vector_table({side: table.rows for side, table in model.vectors.items()})
+        return vectors.selectExpr("side", "id", "n_ratings", "posexplode(factors)"), errors, most
+
+    monkeypatch.setattr(scratch, "checkpoint", measured)
+    *at_once, most_at_once = fitted()
+    monkeypatch.setattr(alternating, "_turns", lambda *sizes: [range(block, block + 1) for block in range(4)])
+    *in_turns, most_in_turns = fitted()
+    for actual, expected in zip(in_turns, at_once):
+        assert_same_rows(actual, expected, tolerance=1e-6)
+    assert most_in_turns < 0.5 * most_at_once
+
+
+def test_the_fitted_and_the_loaded_vectors_are_not_shuffled_together(spark, tiny, no_broadcasts, monkeypatch, tmp_path):
+    monkeypatch.setattr(factor_models, "factorize", lambda ratings: factorize(ratings, FactorSettings(iterations=1)))
+    both = factor_models.mf_save_load(spark, tiny, tmp_path)
+    one = FactorModel.load(spark, tmp_path).predict(read_table(spark, tiny, "score_requests"))
+    assert plan_of(both).count("Exchange") == plan_of(one).count("Exchange")

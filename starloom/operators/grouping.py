@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookup import Lookup, attach, attach_regrouped
 from starloom.operators.salting import Salting
+from starloom.session import tasks_for
 
 
 @dataclass(frozen=True)
@@ -54,3 +55,10 @@ def by_key(rows: DataFrame, key: str, work: Callable[[KeyShare], DataFrame]) ->
     (salting,) = Salting.for_keys(rows, [(key,)], rows.sparkSession.sparkContext.defaultParallelism).values()
     result = work(KeyShare(key, salting, frequent=False))
     return result.unionByName(work(KeyShare(key, salting, frequent=True))) if salting.is_skewed else result
+
+
+def distinct_rows(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Each of at most ``n_rows`` rows once. A task holds all that it meets, so many are first gathered by ``key``."""
+    if tasks_for(n_rows) <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.distinct()
+    return by_key(rows, key, lambda share: share.of(rows).distinct())

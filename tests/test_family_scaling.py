@@ -1,10 +1,14 @@
 """A family of bias models shuffles no more than a single one."""
 
+from pyspark.sql import functions as F
+
+from starloom import session
 from starloom.models.trials import BiasFamily
-from starloom.models.tuning import PENALTY_GRID
+from starloom.models.tuning import PENALTY_GRID, error_surface
 from starloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from starloom.session import setting
-from tests.helpers import plan_of
+from starloom.sources.tables import RATING_COLUMNS, usable_events
+from tests.helpers import assert_same_rows, plan_of
 from tests.usage import long_tailed_log, shuffled_bytes
 
 
@@ -21,3 +25,26 @@ def test_the_sums_of_untested_users_are_not_sorted(spark):
         trials = family.trials(test)
         assert "_salt" not in plan_of(trials) and "SortMergeJoin" not in plan_of(trials)
         assert trials.count() == 1000
+
+
+def test_large_joins_do_not_compute_the_test_rows_again(spark, no_broadcasts):
+    log, n_made = long_tailed_log(spark, 2000), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_made.add(len(batch))
+            yield batch
+
+    surface = error_surface(BiasFamily.fit(log, [1.0]), log.mapInArrow(counted, log.schema))
+    assert surface.first().n == n_made.value == 2000
+
+
+def test_the_events_of_a_large_feed_are_made_distinct_in_small_tasks(spark, monkeypatch, tmp_path):
+    n_rows = 2000 * spark.sparkContext.defaultParallelism
+    events = long_tailed_log(spark, n_rows).select(F.monotonically_increasing_id().alias("event_id"), *RATING_COLUMNS)
+    redelivered = events.where("event_id = 7").crossJoin(spark.range(n_rows)).drop("id")
+    events.union(redelivered).union(events.where("event_id < 100")).write.parquet(f"{tmp_path}/rating_feed.parquet")
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    distinct = usable_events(spark, tmp_path).withColumn("task", F.spark_partition_id()).toArrow()
+    assert distinct["task"].to_pandas().value_counts().max() <= 1000
+    assert_same_rows(distinct.drop_columns("task"), events)
